@@ -52,14 +52,16 @@ class CleaningRules:
         rules = cls()
         aliases = label_aliases.select("column_name", "raw_value", "canonical_value").dropDuplicates(
             ["column_name", "raw_value"])
-        if aliases.limit(max_rows + 1).count() <= max_rows:
-            for row in aliases.collect():
+        rows = aliases.limit(max_rows + 1).collect()
+        if len(rows) <= max_rows:
+            for row in rows:
                 rules.aliases.setdefault(row["column_name"], {})[row["raw_value"]] = row["canonical_value"]
         else:
             rules.alias_table = aliases
         defaults = depth_defaults.select("sampling_method", F.col("default_depth").cast("double"))
-        if defaults.limit(max_rows + 1).count() <= max_rows:
-            rules.depth_defaults = {r["sampling_method"]: r["default_depth"] for r in defaults.collect()}
+        rows = defaults.limit(max_rows + 1).collect()
+        if len(rows) <= max_rows:
+            rules.depth_defaults = {r["sampling_method"]: r["default_depth"] for r in rows}
         else:
             rules.depth_table = defaults
         return rules

@@ -8,10 +8,17 @@ Date-windowed reports also take optional ``start_date`` and ``end_date``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.plans import cleaning, queries, quartiles
+from tidewater.operators.labels import class_key
+from tidewater.operators import profiling
+from tidewater.plans import cleaning, indicators, pipeline, queries, quartiles, reports, warehouse
 from tidewater.plans.star import DerivedStar
+from tidewater.session import checkpoint_dir
+from tidewater.sources.csv import export_csv, read_export
 from tidewater.sources.tables import read_input
 
 
@@ -145,3 +152,206 @@ def monthly_trend(spark, data_dir, start_date=None, end_date=None):
 
 def region_averages_by_year(spark, data_dir):
     return queries.region_averages_by_year(star(spark, data_dir))
+
+
+# chart tables -----------------------------------------------------------------
+
+def year_peak(spark, data_dir, start_date=None, end_date=None):
+    return reports.year_peak(queries.year_trend(star(spark, data_dir), start_date, end_date))
+
+
+def ocean_shares(spark, data_dir, start_date=None, end_date=None):
+    return reports.ocean_shares(queries.ocean_ranking(star(spark, data_dir), start_date, end_date))
+
+
+def top_organizations(spark, data_dir, start_date=None, end_date=None):
+    return reports.top_organizations(queries.organization_activity(star(spark, data_dir), start_date, end_date))
+
+
+def method_mix_by_year(spark, data_dir, start_date=None, end_date=None):
+    return reports.method_mix_by_year(queries.methods_by_year(star(spark, data_dir), start_date, end_date))
+
+
+def depth_method_matrix(spark, data_dir):
+    return reports.depth_method_matrix(queries.methods_by_depth(star(spark, data_dir)))
+
+
+def seasonal_profile(spark, data_dir, start_date=None, end_date=None):
+    return reports.seasonal_profile(queries.monthly_trend(star(spark, data_dir), start_date, end_date))
+
+
+def hotspot_totals(spark, data_dir, start_date=None, end_date=None):
+    return reports.hotspot_totals(queries.hotspot_samples(star(spark, data_dir), start_date, end_date))
+
+
+def concentration_table(spark, data_dir, start_date=None, end_date=None):
+    return reports.concentration_table(
+        queries.concentration_by_region(star(spark, data_dir), start_date, end_date))
+
+
+def concentration_matrix(spark, data_dir, start_date=None, end_date=None):
+    return reports.concentration_matrix(concentration_table(spark, data_dir, start_date, end_date))
+
+
+def map_points(spark, data_dir):
+    return reports.map_points(queries.paired_observations(star(spark, data_dir)))
+
+
+def critical_zones_table(spark, data_dir, start_date=None, end_date=None):
+    return reports.critical_zones_table(queries.region_ocean_totals(star(spark, data_dir), start_date, end_date))
+
+
+# warehouse and batch jobs -----------------------------------------------------
+
+def _work_dir(spark, job: str) -> str:
+    """A fresh folder for a job's outputs under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/tidewater/{job}/{uuid.uuid4().hex}"
+
+
+def build_star(spark, data_dir):
+    """Row count of each of the eleven tables built from the delivered tables."""
+    return warehouse.table_counts(star(spark, data_dir))
+
+
+def check_constraints(spark, data_dir):
+    """Violations per warehouse rule of the star built from the delivered tables."""
+    return warehouse.check_constraints(star(spark, data_dir))
+
+
+def load_star_parquet(spark, data_dir, warehouse_dir=None, mode="overwrite"):
+    """Publish the star as Parquet tables, then count the stored rows."""
+    target = warehouse_dir or _work_dir(spark, "warehouse")
+    version = warehouse.write_star(star(spark, data_dir), target, mode)
+    return warehouse.stored_counts(spark, target, version)
+
+
+def etl_full_refresh(spark, data_dir, warehouse_dir=None, export_dir=None):
+    """The whole batch job from the delivered tables to the published warehouse and CSV files."""
+    root = _work_dir(spark, "refresh")
+    return pipeline.etl_full_refresh(
+        spark, read_input(spark, data_dir, "plastic_samples"), read_input(spark, data_dir, "species_richness"),
+        rules(spark, data_dir), warehouse_dir or f"{root}/warehouse", export_dir or f"{root}/exports")
+
+
+def table_counts(spark, data_dir, warehouse_dir=None):
+    """Row counts of the warehouse tables as stored by a full refresh."""
+    target = warehouse_dir or _work_dir(spark, "warehouse")
+    warehouse.write_star(star(spark, data_dir), target)
+    return warehouse.stored_counts(spark, target)
+
+
+def run_reports(spark, data_dir, start_date=None, end_date=None, export_dir=None):
+    """Row counts of all report results for one window; the two CSV tables are exported."""
+    _, counts = pipeline.run_reports(star(spark, data_dir), start_date, end_date,
+                                     export_dir or _work_dir(spark, "exports"))
+    return counts
+
+
+def run_named_query(spark, data_dir, name="region_averages", start_date=None, end_date=None, warehouse_dir=None):
+    """Publish the warehouse, then run one query by name over the stored tables."""
+    target = warehouse_dir or _work_dir(spark, "warehouse")
+    warehouse.write_star(star(spark, data_dir), target)
+    return pipeline.run_named_query(spark, target, name, start_date, end_date)
+
+
+def export_critical_zones_csv(spark, data_dir, export_dir=None):
+    """Export the critical-zone table as one headered CSV file and read it back."""
+    path = f"{export_dir or _work_dir(spark, 'exports')}/{pipeline.CRITICAL_ZONES_FILE}"
+    table = critical_zones_table(spark, data_dir)
+    export_csv(table, path, [F.desc_nulls_last("sum_measurements"), F.asc(class_key(F.col("region")))])
+    return read_export(spark, path, pipeline.CRITICAL_ZONES_SCHEMA)
+
+
+def export_concentration_csv(spark, data_dir, export_dir=None):
+    """Export the long-form concentration table as one headered CSV file and read it back."""
+    path = f"{export_dir or _work_dir(spark, 'exports')}/{pipeline.CONCENTRATION_FILE}"
+    table = concentration_table(spark, data_dir)
+    export_csv(table, path, [F.asc(class_key(F.col("region"))), F.asc(class_key(F.col("class_text")))])
+    return read_export(spark, path, pipeline.CONCENTRATION_SCHEMA)
+
+
+# profiling of the delivered tables --------------------------------------------
+
+RAW_TABLES = ("plastic_samples", "species_richness")
+
+
+def _raw(spark, data_dir):
+    return {name: read_input(spark, data_dir, name) for name in RAW_TABLES}
+
+
+def _union(frames):
+    out = None
+    for df in frames:
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def profile_columns(spark, data_dir):
+    """Spark type, non-NULL count and row count of every raw column."""
+    return _union(profiling.column_counts(df, t) for t, df in _raw(spark, data_dir).items())
+
+
+def profile_raw_inputs(spark, data_dir):
+    """Type, row count, non-NULL count and exact distinct count of every raw column, both tables in one job."""
+    parts = []
+    for table, df in _raw(spark, data_dir).items():
+        counts = profiling.column_counts(df, table)
+        distinct = profiling.distinct_counts(profiling.value_counts(
+            profiling.long_values(df, table, df.columns)))
+        parts.append(counts.join(distinct, ["table_name", "column_name"], "left"))
+    return _union(parts).select("table_name", "column_name", "data_type", "n_rows", "n_non_null",
+                                F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))
+
+
+def describe_numeric(spark, data_dir):
+    """Exact count, mean, sd, min, interpolated quartiles and max of every numeric raw column."""
+    return _union(profiling.describe_numeric(df, t, exact=True) for t, df in _raw(spark, data_dir).items())
+
+
+def describe_numeric_approx(spark, data_dir):
+    """As ``describe_numeric`` with approximate quartiles, for very large tables."""
+    return _union(profiling.describe_numeric(df, t, exact=False) for t, df in _raw(spark, data_dir).items())
+
+
+def describe_strings(spark, data_dir):
+    """Count, distinct count, a most frequent value and its frequency per raw text column."""
+    return _union(profiling.string_summary(df, t) for t, df in _raw(spark, data_dir).items())
+
+
+def distinct_values(spark, data_dir):
+    """Every distinct value of every raw text column, with the column's distinct count."""
+    return _union(profiling.distinct_value_rows(df, t) for t, df in _raw(spark, data_dir).items())
+
+
+def distinct_counts_approx(spark, data_dir):
+    """Approximate distinct count and exact row count of every raw column."""
+    return _union(profiling.approx_distinct(df, t) for t, df in _raw(spark, data_dir).items())
+
+
+def preview_rows(spark, data_dir, n=5):
+    """The first ``n`` sample records in (sample_id, received_at) order."""
+    samples = read_input(spark, data_dir, "plastic_samples")
+    return samples.orderBy("sample_id", "received_at").limit(n).select(
+        "sample_id", "global_id", "region", "measurement", "sample_date", "received_at")
+
+
+def drop_sparse_columns(spark, data_dir, max_nulls=10_000):
+    """Which raw columns hold more than ``max_nulls`` NULLs and are dropped."""
+    return _union(profiling.sparse_columns(df, t, max_nulls) for t, df in _raw(spark, data_dir).items())
+
+
+def sparse_free_tables(spark, data_dir, max_nulls=10_000):
+    """Each raw table without its sparse columns."""
+    return {t: profiling.drop_sparse(df, t, max_nulls) for t, df in _raw(spark, data_dir).items()}
+
+
+# indicators -------------------------------------------------------------------
+
+def biodiversity_pollution_correlation(spark, data_dir):
+    """Correlation between species richness and microplastics across locations."""
+    return indicators.biodiversity_pollution_correlation(star(spark, data_dir))
+
+
+def reports_by_country(spark, data_dir):
+    """Sample count, totals and map centre per contributing country."""
+    return indicators.country_totals(read_input(spark, data_dir, "plastic_samples"))

@@ -51,7 +51,7 @@ def windowed_fact(star: Star, columns: Sequence[str], start_date=None, end_date=
 def classes(star: Star, dim: str) -> DataFrame:
     """``id -> class label`` for a label dimension, proven small before broadcast."""
     label, id_col = LABEL_DIMENSIONS[dim]
-    return broadcast_if_small(label_classes(star.table(dim), id_col, label))
+    return star.memo(("classes", dim), lambda: broadcast_if_small(label_classes(star.table(dim), id_col, label)))
 
 
 def with_class(star: Star, df: DataFrame, dim: str) -> DataFrame:
@@ -63,7 +63,8 @@ def with_class(star: Star, df: DataFrame, dim: str) -> DataFrame:
 def with_label(star: Star, df: DataFrame, dim: str) -> DataFrame:
     """Add the exact label of ``dim`` (NULL for a NULL id)."""
     label, id_col = LABEL_DIMENSIONS[dim]
-    return df.join(broadcast_if_small(star.table(dim).select(id_col, label)), id_col, "left")
+    labels = star.memo(("labels", dim), lambda: broadcast_if_small(star.table(dim).select(id_col, label)))
+    return df.join(labels, id_col, "left")
 
 
 def year_of(date_id: str = "date_id") -> Column:

@@ -79,6 +79,13 @@ class Star:
     def table(self, name: str) -> DataFrame:
         raise NotImplementedError
 
+    def memo(self, key, build):
+        """Build a derived table once per star (e.g. label classes reused by many queries)."""
+        cache = self.__dict__.setdefault("_memo", {})
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
     def fact(self, columns: Sequence[str]) -> DataFrame:
         """``fact_microplastics`` restricted to ``columns``."""
         return self.table("fact_microplastics").select(*columns)
