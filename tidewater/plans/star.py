@@ -193,6 +193,23 @@ class DerivedStar(Star):
         self.species = species
         self._dims: dict[str, DataFrame] = {}
 
+    def staged(self, path: str) -> "DerivedStar":
+        """The same star built from Parquet copies of the cleaned records written under ``path``.
+
+        Cleaning runs once instead of once per table, and the copies cut the
+        lineage back to the raw files, so a lost executor recomputes from them.
+        The sample copy carries its stable ``unique_id``.
+        """
+        spark = self.samples.sparkSession
+        self.samples.withColumn("unique_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(
+            f"{path}/clean_samples")
+        self.species.write.mode("overwrite").parquet(f"{path}/clean_species")
+        return DerivedStar(spark.read.parquet(f"{path}/clean_samples"), spark.read.parquet(f"{path}/clean_species"))
+
+    def use_dimension(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example the stored copy) as dimension ``name`` from now on."""
+        self._dims[name] = df
+
     # dimensions -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         if name == "fact_microplastics":
@@ -221,7 +238,7 @@ class DerivedStar(Star):
     def fact(self, columns: Sequence[str]) -> DataFrame:
         df = self.samples
         wanted = set(columns)
-        if "unique_id" in wanted:
+        if "unique_id" in wanted and "unique_id" not in df.columns:
             # Assigned straight after the scan, before any shuffle, so it is stable.
             df = df.withColumn("unique_id", F.monotonically_increasing_id())
         if "location_id" in wanted:

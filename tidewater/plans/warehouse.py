@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import quality
-from tidewater.plans.star import DIMENSIONS, FACTS, LABEL_DIMENSIONS, SCHEMAS, TABLES, FrameStar, Star, StoredStar, conform
+from tidewater.plans.star import (
+    DIMENSIONS, FACTS, LABEL_DIMENSIONS, SCHEMAS, TABLES, DerivedStar, FrameStar, Star, StoredStar, conform)
 from tidewater.rules import LABEL_LENGTHS
 
 MANIFEST = "manifest"
@@ -108,12 +109,17 @@ def write_star(star: Star, warehouse: str, mode: str = "overwrite", version: str
     else:
         version = version or new_version()
     root = f"{warehouse.rstrip('/')}/v={version}"
+    if isinstance(star, DerivedStar):
+        star = star.staged(f"{root}/staging")
     for name in DIMENSIONS + FACTS:
         df = conform(star.table(name), name)
         if name == "fact_microplastics":
             # Clustering by date gives tight row-group statistics for date windows.
             df = df.sortWithinPartitions("date_id")
         df.write.mode(mode).parquet(f"{root}/{name}")
+        if name in DIMENSIONS and isinstance(star, DerivedStar):
+            # Facts look keys up in the stored dimension, not in a recomputation of it.
+            star.use_dimension(name, spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}"))
     stored = StoredStar(spark, root)
     validate(stored)
     table_counts(stored).coalesce(1).write.mode("overwrite").parquet(f"{root}/{MANIFEST}")
