@@ -15,7 +15,7 @@ fs AS (SELECT l.location_id, a.species_count FROM aligned a JOIN loc l USING (la
 fm AS (SELECT l.location_id, s.region, s.measurement FROM clean_samples s JOIN loc l USING (latitude, longitude)),
 loc_mean AS (SELECT location_id, avg(measurement) AS loc_mean FROM fm GROUP BY 1),
 classes AS (
-    SELECT region, substr(min(CASE WHEN region = upper(region) THEN '1' ELSE '0' END || CASE WHEN region = lower(region) THEN '1' ELSE '0' END || region), 3) OVER (PARTITION BY lower(strip_accents(region))) AS cls
+    SELECT region, substr(min(CASE WHEN region = upper(region) THEN '1' ELSE '0' END || CASE WHEN region = lower(region) THEN '1' ELSE '0' END || region) OVER (PARTITION BY lower(strip_accents(region))), 3) AS cls
     FROM (SELECT DISTINCT region FROM clean_samples WHERE region IS NOT NULL)
 ),
 pair AS (
