@@ -20,7 +20,32 @@ def parse_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column
     """
     s = strip(_col(c))
     s = F.when(s != "", s)
-    return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in formats]).cast("date")
+    # A layout can only match text with exactly its separator characters, so each
+    # row tries just the layouts of its own separator signature, in list order.
+    groups: dict[tuple, list[str]] = {}
+    for f in formats:
+        groups.setdefault(_signature(f), []).append(f)
+    expr = None
+    for sig, group in groups.items():
+        attempt = F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in group])
+        cond = _has_signature(s, sig)
+        expr = F.when(cond, attempt) if expr is None else expr.when(cond, attempt)
+    return expr.cast("date")
+
+
+_SEPARATORS = "/-,:"
+
+
+def _signature(fmt: str) -> tuple:
+    literal = "".join(ch for ch in fmt if ch in _SEPARATORS)
+    return tuple(sep in literal for sep in _SEPARATORS)
+
+
+def _has_signature(s: Column, sig: tuple) -> Column:
+    cond = F.lit(True)
+    for sep, present in zip(_SEPARATORS, sig):
+        cond = cond & (s.contains(sep) if present else ~s.contains(sep))
+    return cond
 
 
 def date_key(d: Column | str) -> Column:

@@ -46,9 +46,13 @@ def title_case(c: Column | str) -> Column:
     apostrophe, digit, space) starts a new word, so ``stainless-steel`` gives
     ``Stainless-Steel``.  ``initcap`` only splits on white space.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    c = _col(c)
+    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    # Plain ASCII words split by spaces are the common case; initcap gives the same result there
+    # without the per-row array of runs.
+    simple = c.rlike(r"^[A-Za-z ]*$")
+    return F.when(simple, F.initcap(c)).when(c.isNotNull(), F.array_join(cased, ""))
 
 
 def canonicalize(c: Column | str, mapping: Mapping[str, str]) -> Column:

@@ -55,7 +55,9 @@ def check_constraints(star: Star) -> DataFrame:
     checks += [quality.not_null(star.table(t), t, LABEL_DIMENSIONS[t][0]) for t in ("dim_ocean", "dim_region")]
     fact_cols = sorted({c for t, c, _, _ in FOREIGN_KEYS if t == "fact_microplastics"})
     facts = {"fact_microplastics": star.fact(fact_cols), "fact_species": star.table("fact_species")}
-    checks += [quality.foreign_key(facts[t], t, c, star.table(d), k) for t, c, d, k in FOREIGN_KEYS]
+    for fact_name, fact in facts.items():
+        refs = [(c, star.table(d), k) for t, c, d, k in FOREIGN_KEYS if t == fact_name]
+        checks.append(quality.foreign_keys(fact, fact_name, refs))
     checks += [quality.max_length(star.table(_label_table(c)), _label_table(c), c, n) for c, n in LABEL_LENGTHS.items()]
     out = checks[0]
     for c in checks[1:]:
