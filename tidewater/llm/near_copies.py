@@ -164,9 +164,9 @@ def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SI
     """Add ``copy_class``, equal for documents joined by links of similarity ``threshold`` or more.
 
     Exact copies fall together by their text's key and are compared once.  Each
-    text is first compared with one candidate; of the other candidates only
-    those still in different classes are compared, which keeps a large group of
-    near-copies linear.  A null, empty or blank text has a null class: it is
+    text is first compared with its first candidate; other candidates are then
+    left out if both texts are copies of the same one, which keeps a large
+    group of near-copies linear.  A null, empty or blank text has a null class: it is
     a copy of nothing.  Repeated rows, null ids and further columns pass through.
     """
     spark = docs.sparkSession
@@ -190,13 +190,10 @@ def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SI
         return both.mapInArrow(lambda b: _confirm(b, threshold), f"node {key}, other {key}").checkpoint()
 
     first = confirmed(pairs.groupBy("node").agg(F.min("other").alias("other")))
-    label = components(first, "node", "other")
-    ends = [label.select(F.col("node").alias(c), F.col("component").alias(f"{c}_class")) for c in ("node", "other")]
-    apart = pairs.join(ends[0], "node", "left").join(ends[1], "other", "left")
-    apart = apart.select(
-        "node", "other",
-        F.coalesce("node_class", "node").alias("node_class"), F.coalesce("other_class", "other").alias("other_class"),
-    ).filter("node_class != other_class")
+    head = [first.select(F.col("node").alias(c), F.least("node", "other").alias(f"{c}_head")) for c in ("node", "other")]
+    apart = pairs.join(head[0], "node", "left").join(head[1], "other", "left").filter(
+        F.coalesce("node_head", "node") != F.coalesce("other_head", "other")
+    )
     links = first.union(confirmed(apart.select("node", "other")))
     classes = components(links, "node", "other").select("node.*", "component")
     key = F.when(F.col(text).rlike(r"[^ \t-\r]"), F.struct(*text_key(F.col(text))))
