@@ -1,26 +1,12 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB checker."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tidewater.sources.tables import INPUT_TABLES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,31 +28,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="tidewater-test-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in INPUT_TABLES:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return con
-
-
-def _norm(value, digits: int = 6):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return float(f"{value:.{digits}g}")
-    return value
-
-
-def as_bag(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
-
-
-def fold(text):
-    """Case- and accent-insensitive spelling used to compare grouped labels."""
-    import unicodedata
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold()

@@ -7,7 +7,7 @@ import pytest
 from tidewater.plans import jobs
 from tidewater.plans.sql import names, reference_sql
 
-from conftest import as_bag, data_dir, duck, fold
+from warehouse_helpers import as_bag, data_dir, duck, fold
 
 # Queries whose label columns group spellings ignoring case and accents.
 LABEL_COLUMNS = {

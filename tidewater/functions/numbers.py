@@ -11,13 +11,13 @@ _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
 
-def _finite(d: Column) -> Column:
-    # NaN must never reach an aggregate: it poisons avg and sorts above numbers.
-    return F.when(~F.isnan(d), d)
+# A cast alone would also read suffixed and hexadecimal numbers, NaN and Infinity.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _try_double(s: Column) -> Column:
-    return _finite(s.try_cast("double"))
+    d = F.when(s.rlike(_NUMBER), s.try_cast("double"))
+    return F.when(F.abs(d) < float("inf"), d)
 
 
 def parse_double(c: Column | str) -> Column:
@@ -41,3 +41,14 @@ def parse_integral(c: Column | str) -> Column:
     d = _try_double(strip(_col(c)))
     ok = (d == F.floor(d)) & (d >= _INT_MIN) & (d <= _INT_MAX)
     return F.when(ok, d.cast("int"))
+
+
+def parse_long(c: Column | str) -> Column:
+    """Strip and read an integral number of 64 bits; ``'12.0'`` gives 12, all else NULL.
+
+    Plain digits are read directly, since a double would round large ids.
+    """
+    s = strip(_col(c))
+    d = _try_double(s)
+    by_double = F.when((d == F.floor(d)) & (F.abs(d) < 2.0**53), d.cast("long"))
+    return F.when(s.rlike(r"^[+-]?\d+$"), s.try_cast("long")).otherwise(by_double)

@@ -1,4 +1,4 @@
-"""Joins, top-n, regrouping and reshaping helpers."""
+"""Joins with the top groups of a ranking."""
 
 from __future__ import annotations
 
@@ -7,31 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may copy to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows.  A larger side is returned
-    unhinted, so the join stays a shuffle join (which adaptive execution may
-    still turn into a broadcast once it has measured the real size).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a dimension on its natural or surrogate key, broadcasting it when small."""
-    return df.join(broadcast_if_small(dim), list(keys), how)
-
-
-def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a distributed take-ordered)."""
-    return df.orderBy(*order).limit(n)
-
 
 def keep_top_groups(df: DataFrame, ranking: DataFrame, key: str, order: Sequence[Column], n: int) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among the top ``n`` rows of ``ranking``.
@@ -40,19 +15,3 @@ def keep_top_groups(df: DataFrame, ranking: DataFrame, key: str, order: Sequence
     """
     kept = ranking.orderBy(*order).limit(n).select(key)
     return df.join(F.broadcast(kept), key, "left_semi")
-
-
-def regroup_sum(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
-    """Sum ``value`` again by ``keys``: NULL keys drop out, an all-NULL sum is 0."""
-    out = out or value
-    return (
-        df.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.coalesce(F.sum(value), F.lit(0)).cast(df.schema[value].dataType).alias(out))
-    )
-
-
-def densify(df: DataFrame, frame: DataFrame, keys: Sequence[str], fill: dict | None = None) -> DataFrame:
-    """Left-join ``df`` onto the full key ``frame`` so absent keys get a row."""
-    out = frame.join(df, list(keys), "left")
-    return out.fillna(fill) if fill else out

@@ -19,9 +19,8 @@ from tidewater.functions import (
 )
 from tidewater.rules import BLANK_LABELS
 
-# Rewrite tables up to this many rows become literal maps inside the projection;
-# larger ones are applied as joins.
-LITERAL_RULES_MAX_ROWS = 10_000
+# Rules are part of the plan, so their tables are bounded; a larger one is refused.
+MAX_RULES = 10_000
 
 ALIASED_COLUMNS = ("region", "sampling_method", "unit", "concentration_class_range")
 
@@ -34,57 +33,35 @@ CLEAN_SAMPLE_COLUMNS = [
 
 @dataclass
 class CleaningRules:
-    """Whole-value label rewrites per column and default depths per cleaned method.
-
-    Small rule tables are held as Python dicts and applied as literal maps;
-    ``alias_table`` and ``depth_table`` hold larger ones, applied as joins.
-    """
+    """Whole-value label rewrites per column and default depths per cleaned method."""
 
     aliases: dict[str, dict[str, str]] = field(default_factory=dict)
     depth_defaults: dict[str, float] = field(default_factory=dict)
-    alias_table: DataFrame | None = None
-    depth_table: DataFrame | None = None
 
     @classmethod
-    def from_tables(cls, label_aliases: DataFrame, depth_defaults: DataFrame,
-                    max_rows: int = LITERAL_RULES_MAX_ROWS) -> "CleaningRules":
-        """Read the rule tables; each is collected only when proven small."""
+    def from_tables(cls, label_aliases: DataFrame, depth_defaults: DataFrame, max_rows: int = MAX_RULES) -> "CleaningRules":
+        """Read the rule tables, one rule per key: of repeated keys the smallest value counts."""
         rules = cls()
-        aliases = label_aliases.select("column_name", "raw_value", "canonical_value").dropDuplicates(
-            ["column_name", "raw_value"])
-        rows = aliases.limit(max_rows + 1).collect()
-        if len(rows) <= max_rows:
-            for row in rows:
-                rules.aliases.setdefault(row["column_name"], {})[row["raw_value"]] = row["canonical_value"]
-        else:
-            rules.alias_table = aliases
-        defaults = depth_defaults.select("sampling_method", F.col("default_depth").cast("double"))
-        rows = defaults.limit(max_rows + 1).collect()
-        if len(rows) <= max_rows:
-            rules.depth_defaults = {r["sampling_method"]: r["default_depth"] for r in rows}
-        else:
-            rules.depth_table = defaults
+        aliases = label_aliases.groupBy("column_name", "raw_value").agg(F.min("canonical_value").alias("value"))
+        defaults = depth_defaults.groupBy("sampling_method").agg(F.min(F.col("default_depth").cast("double")).alias("value"))
+        read = [t.limit(max_rows + 1).collect() for t in (aliases, defaults)]
+        if max(map(len, read)) > max_rows:
+            raise ValueError(f"a cleaning rule table holds more than {max_rows} rules")
+        for row in read[0]:
+            rules.aliases.setdefault(row["column_name"], {})[row["raw_value"]] = row["value"]
+        rules.depth_defaults = {r["sampling_method"]: r["value"] for r in read[1]}
         return rules
 
 
 def _rewrite(df: DataFrame, column: str, rules: CleaningRules) -> DataFrame:
-    if rules.alias_table is None:
-        return df.withColumn(column, canonicalize(column, rules.aliases.get(column, {})))
-    table = rules.alias_table.where(F.col("column_name") == column).select(
-        F.col("raw_value").alias("_raw"), F.col("canonical_value").alias("_canonical"))
-    joined = df.join(table, df[column] == table["_raw"], "left")
-    return joined.withColumn(column, F.coalesce("_canonical", column)).drop("_raw", "_canonical")
+    return df.withColumn(column, canonicalize(column, rules.aliases.get(column, {})))
 
 
 def _impute_depth(df: DataFrame, rules: CleaningRules) -> DataFrame:
-    if rules.depth_table is None:
-        if not rules.depth_defaults:
-            return df
-        default = F.try_element_at(_depth_map(rules.depth_defaults), F.col("sampling_method"))
-        return df.withColumn("water_sample_depth", F.coalesce("water_sample_depth", default))
-    table = rules.depth_table.select(F.col("sampling_method").alias("_method"), F.col("default_depth").alias("_dd"))
-    joined = df.join(table, df["sampling_method"] == table["_method"], "left")
-    return joined.withColumn("water_sample_depth", F.coalesce("water_sample_depth", "_dd")).drop("_method", "_dd")
+    if not rules.depth_defaults:
+        return df
+    default = F.try_element_at(_depth_map(rules.depth_defaults), F.col("sampling_method"))
+    return df.withColumn("water_sample_depth", F.coalesce("water_sample_depth", default))
 
 
 def _depth_map(defaults: dict[str, float]):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.profiling import exact_quartiles
 from tidewater.functions.text import blank_to_null, null_missing
 from tidewater.operators.labels import class_key, display_key
 from tidewater.plans.star import Star
@@ -58,3 +59,20 @@ def country_totals(raw_samples: DataFrame) -> DataFrame:
     )
     return g.select(F.substring("_label", 3, 1 << 30).alias("country"), "n_samples", "total_microplastics",
                     "avg_microplastics", "map_latitude", "map_longitude").orderBy(F.desc("n_samples"))
+
+
+def measurements_by_unit(samples: DataFrame) -> DataFrame:
+    """Count, sum, mean, deviation, minimum, exact quartiles and maximum of the measurements per unit.
+
+    Samples without a unit form one group.  A unit without measurements keeps
+    its row with count 0.
+    """
+    m = F.col("measurement")
+    stats = samples.groupBy("unit").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.count(m).alias("n"), F.sum(m).alias("total"), F.avg(m).alias("mean"),
+        F.stddev_samp(m).alias("stddev"), F.min(m).alias("min"), F.max(m).alias("max"))
+    key = F.to_json(F.struct("unit"))  # a null unit has a key of its own
+    long = samples.select(F.lit("samples").alias("table_name"), key.alias("column_name"), m.alias("value"))
+    quartiles = exact_quartiles(long).select(F.col("column_name").alias("_key"), *(F.col(f"q{i}").alias(p) for i, p in enumerate(("p25", "p50", "p75"))))
+    return stats.join(quartiles, key == F.col("_key"), "left").select(
+        "unit", "n_samples", "n", "total", "mean", "stddev", "min", "p25", "p50", "p75", "max")

@@ -208,14 +208,19 @@ def _work_dir(spark, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
-def build_star(spark, data_dir):
-    """Row count of each of the eleven tables built from the delivered tables."""
-    return warehouse.table_counts(star(spark, data_dir))
+def stored_star(spark, data_dir, star_dir=None):
+    """The star's eleven tables built from the delivered tables and written under ``star_dir``."""
+    return warehouse.stage(star(spark, data_dir), star_dir or _work_dir(spark, "star"))
+
+
+def build_star(spark, data_dir, star_dir=None):
+    """Write the eleven tables, then count the rows of each stored one."""
+    return warehouse.table_counts(stored_star(spark, data_dir, star_dir))
 
 
 def check_constraints(spark, data_dir):
     """Violations per warehouse rule of the star built from the delivered tables."""
-    return warehouse.check_constraints(star(spark, data_dir))
+    return warehouse.check_constraints(stored_star(spark, data_dir))
 
 
 def load_star_parquet(spark, data_dir, warehouse_dir=None, mode="overwrite"):
@@ -241,16 +246,17 @@ def table_counts(spark, data_dir, warehouse_dir=None):
 
 
 def run_reports(spark, data_dir, start_date=None, end_date=None, export_dir=None):
-    """Row counts of all report results for one window; the two CSV tables are exported."""
-    _, counts = pipeline.run_reports(star(spark, data_dir), start_date, end_date,
+    """Write every report result of one window and the two CSV tables; returns the row count of each result."""
+    _, counts = pipeline.run_reports(stored_star(spark, data_dir), start_date, end_date,
                                      export_dir or _work_dir(spark, "exports"))
     return counts
 
 
 def run_named_query(spark, data_dir, name="region_averages", start_date=None, end_date=None, warehouse_dir=None):
-    """Publish the warehouse, then run one query by name over the stored tables."""
+    """Run one query by name over the published warehouse; without one, publish it first."""
     target = warehouse_dir or _work_dir(spark, "warehouse")
-    warehouse.write_star(star(spark, data_dir), target)
+    if warehouse.current_version(spark, target) is None:
+        warehouse.write_star(star(spark, data_dir), target)
     return pipeline.run_named_query(spark, target, name, start_date, end_date)
 
 
@@ -335,8 +341,11 @@ def preview_rows(spark, data_dir, n=5):
         "sample_id", "global_id", "region", "measurement", "sample_date", "received_at")
 
 
-def drop_sparse_columns(spark, data_dir, max_nulls=10_000):
-    """Which raw columns hold more than ``max_nulls`` NULLs and are dropped."""
+def drop_sparse_columns(spark, data_dir, max_nulls=10_000, output_dir=None):
+    """Write each raw table without its columns of more than ``max_nulls`` NULLs; returns the decision per column."""
+    root = output_dir or _work_dir(spark, "sparse_free")
+    for name, table in sparse_free_tables(spark, data_dir, max_nulls).items():
+        table.write.mode("overwrite").parquet(f"{root}/{name}")
     return _union(profiling.sparse_columns(df, t, max_nulls) for t, df in _raw(spark, data_dir).items())
 
 
@@ -355,3 +364,16 @@ def biodiversity_pollution_correlation(spark, data_dir):
 def reports_by_country(spark, data_dir):
     """Sample count, totals and map centre per contributing country."""
     return indicators.country_totals(read_input(spark, data_dir, "plastic_samples"))
+
+
+def measurements_by_unit(spark, data_dir):
+    """Numeric summary of the measurements of each cleaned unit, since unlike units do not add."""
+    return indicators.measurements_by_unit(cleaned_samples(spark, data_dir))
+
+
+def sample_corrections(spark, data_dir):
+    """The latest delivered version of every sample record, with all its columns."""
+    samples = read_input(spark, data_dir, "plastic_samples")
+    row = F.struct(*samples.columns)
+    latest = F.max_by(row, F.struct("received_at", F.xxhash64(*samples.columns)))
+    return samples.groupBy("sample_id", "global_id").agg(latest.alias("row")).select("row.*")

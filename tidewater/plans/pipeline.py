@@ -20,10 +20,6 @@ CONCENTRATION_FILE = "conc_matrix"
 CRITICAL_ZONES_SCHEMA = "region string, ocean string, sum_measurements double, n_samples bigint"
 CONCENTRATION_SCHEMA = "region string, class_text string, avg_measurement double, n_samples bigint"
 
-DATED = {"region_averages", "depth_band_averages", "region_ocean_totals", "hotspot_samples", "method_effects",
-         "concentration_by_region", "year_trend", "ocean_ranking", "organization_activity", "samples_per_year",
-         "methods_by_year", "marine_setting_ranking", "monthly_trend", "region_averages_by_year"}
-
 # Query name -> function of (star, start_date, end_date).
 QUERIES: dict[str, Callable] = {
     "region_averages": queries.region_averages,
@@ -71,16 +67,19 @@ def run_named_query(spark: SparkSession, warehouse: str, name: str, start_date=N
     return run_query(read_star(spark, warehouse), name, start_date, end_date)
 
 
-def report_tables(star: Star, start_date=None, end_date=None) -> dict[str, DataFrame]:
-    """All seventeen queries and the eleven chart tables for one window, as lazy DataFrames.
+def report_tables(star: Star, start_date=None, end_date=None, keep: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All seventeen queries and the eleven chart tables for one window.
 
-    The two quartile counts share one tile computation.
+    ``keep(name, result)`` may store a query's result and return the stored
+    copy; chart tables are then built from that copy.  The two quartile counts
+    share one tile computation.
     """
-    r = {name: run_query(star, name, start_date, end_date) for name in REPORT_ORDER[:17]
+    keep = keep or (lambda name, df: df)
+    r = {name: keep(name, run_query(star, name, start_date, end_date)) for name in REPORT_ORDER[:17]
          if name not in ("critical_high_high", "critical_low_high")}
     positioned, n = quartiles.tiled_groups(star)
-    r["critical_high_high"] = quartiles._critical(positioned, n, 4, 4, "n_high_high")
-    r["critical_low_high"] = quartiles._critical(positioned, n, 4, 1, "n_low_high")
+    r["critical_high_high"] = keep("critical_high_high", quartiles._critical(positioned, n, 4, 4, "n_high_high"))
+    r["critical_low_high"] = keep("critical_low_high", quartiles._critical(positioned, n, 4, 1, "n_low_high"))
     r["year_peak"] = reports.year_peak(r["year_trend"])
     r["ocean_shares"] = reports.ocean_shares(r["ocean_ranking"])
     r["top_organizations"] = reports.top_organizations(r["organization_activity"])
@@ -92,7 +91,7 @@ def report_tables(star: Star, start_date=None, end_date=None) -> dict[str, DataF
     r["concentration_matrix"] = reports.concentration_matrix(r["concentration_table"])
     r["map_points"] = reports.map_points(r["paired_observations"])
     r["critical_zones_table"] = reports.critical_zones_table(r["region_ocean_totals"])
-    return {name: r[name] for name in REPORT_ORDER}
+    return {name: r[name] if name in REPORT_ORDER[:17] else keep(name, r[name]) for name in REPORT_ORDER}
 
 
 def export_reports(results: dict[str, DataFrame], export_dir: str) -> dict[str, str]:
@@ -114,21 +113,27 @@ def _counts(frames: dict[str, DataFrame], key: str) -> DataFrame:
     return out
 
 
-def run_reports(star: Star, start_date=None, end_date=None, export_dir: str | None = None):
-    """Run every report for one window; export the two CSV tables when ``export_dir`` is given.
+def run_reports(star: Star, start_date=None, end_date=None, export_dir: str = ""):
+    """Run every report for one window, and write each result and the two CSV tables under ``export_dir``.
 
-    Returns ``(results, counts)``: the result tables by name and a DataFrame
-    of ``(result_name, n_rows)``.
+    Results are Parquet tables ``results/<name>``.  Returns ``(results, counts)``:
+    the stored results by name, and a DataFrame of ``(result_name, n_rows)``.
     """
-    results = report_tables(star, start_date, end_date)
-    if export_dir:
-        export_reports(results, export_dir)
+    spark = star.table("dim_ocean").sparkSession
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        path = f"{export_dir.rstrip('/')}/results/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    results = report_tables(star, start_date, end_date, keep)
+    export_reports(results, export_dir)
     return results, _counts(results, "result_name")
 
 
 def etl_full_refresh(spark: SparkSession, raw_samples: DataFrame, raw_species: DataFrame, rules: CleaningRules,
                      warehouse: str, export_dir: str) -> DataFrame:
-    """Clean, model, check and publish the warehouse, then run every report and export the CSVs.
+    """Clean, model, check and publish the warehouse, then write every report and export the CSVs.
 
     The eleven tables are written to a fresh version that becomes visible only
     after its checks pass (see ``warehouse.write_star``); reports then read the
@@ -139,8 +144,8 @@ def etl_full_refresh(spark: SparkSession, raw_samples: DataFrame, raw_species: D
     star = DerivedStar(clean_samples(raw_samples, rules), clean_species(raw_species))
     version = write_star(star, warehouse)
     stored = read_star(spark, warehouse, version)
-    results = report_tables(stored)
-    paths = export_reports(results, export_dir)
+    run_reports(stored, export_dir=export_dir)
+    paths = {name: f"{export_dir.rstrip('/')}/{name}" for name in (CRITICAL_ZONES_FILE, CONCENTRATION_FILE)}
     tables = _counts({name: stored.table(name) for name in TABLES}, "output_name").withColumn("kind", F.lit("table"))
     files = _counts({
         CRITICAL_ZONES_FILE: read_export(spark, paths[CRITICAL_ZONES_FILE], CRITICAL_ZONES_SCHEMA),

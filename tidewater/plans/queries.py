@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.bands import depth_band
 from tidewater.functions.dates import key_of
 from tidewater.operators.labels import class_key, label_classes
-from tidewater.operators.relational import broadcast_if_small, keep_top_groups
+from tidewater.operators.relational import keep_top_groups
 from tidewater.plans.star import LABEL_DIMENSIONS, Star
 from tidewater.rules import DEPTH_BANDS_EN_DASH, DEPTH_BANDS_HYPHEN, LABEL_COLLATION, UNKNOWN_BAND
 
@@ -51,7 +51,7 @@ def windowed_fact(star: Star, columns: Sequence[str], start_date=None, end_date=
 def classes(star: Star, dim: str) -> DataFrame:
     """``id -> class label`` for a label dimension, proven small before broadcast."""
     label, id_col = LABEL_DIMENSIONS[dim]
-    return star.memo(("classes", dim), lambda: broadcast_if_small(label_classes(star.table(dim), id_col, label)))
+    return star.memo(("classes", dim), lambda: label_classes(star.table(dim), id_col, label))
 
 
 def with_class(star: Star, df: DataFrame, dim: str) -> DataFrame:
@@ -63,7 +63,7 @@ def with_class(star: Star, df: DataFrame, dim: str) -> DataFrame:
 def with_label(star: Star, df: DataFrame, dim: str) -> DataFrame:
     """Add the exact label of ``dim`` (NULL for a NULL id)."""
     label, id_col = LABEL_DIMENSIONS[dim]
-    labels = star.memo(("labels", dim), lambda: broadcast_if_small(star.table(dim).select(id_col, label)))
+    labels = star.memo(("labels", dim), lambda: star.table(dim).select(id_col, label))
     return df.join(labels, id_col, "left")
 
 
@@ -153,7 +153,7 @@ def concentration_by_region(star: Star, start_date=None, end_date=None) -> DataF
     rows = with_class(star, rows, "dim_region")
     kept = keep_top_groups(rows, counts, "region", [F.desc("_n"), _label_order("region")], 20)
     text = label_classes(star.table("dim_concentration_class"), "concentration_id", "concentration_class_text")
-    kept = kept.join(broadcast_if_small(text), "concentration_id", "left")
+    kept = kept.join(text, "concentration_id", "left")
     g = kept.groupBy("region", F.col("concentration_class_text").alias("class_text")).agg(
         F.avg("measurement").alias("avg_measurement"), _count())
     return g.orderBy(_label_order("region"), _label_order("class_text"))
@@ -217,7 +217,7 @@ def methods_by_depth(star: Star) -> DataFrame:
     dim = star.table("dim_sampling_method")
     lowered = dim.select("method_id", F.trim(F.lower("sampling_method")).alias("sampling_method"))
     method = label_classes(lowered, "method_id", "sampling_method")
-    f = star.fact(["method_id", "water_sample_depth"]).join(broadcast_if_small(method), "method_id", "left")
+    f = star.fact(["method_id", "water_sample_depth"]).join(method, "method_id", "left")
     band = depth_band("water_sample_depth", DEPTH_BANDS_EN_DASH, UNKNOWN_BAND).alias("depth_band")
     g = f.groupBy(band, "sampling_method").agg(_count())
     return g.orderBy("depth_band", F.desc("n_samples"), _label_order("sampling_method"))
@@ -253,5 +253,3 @@ def region_averages_by_year(star: Star, start_date=None, end_date=None) -> DataF
 
 
 # queries without a date window take the star only
-UNDATED = {"paired_observations", "critical_high_high", "critical_low_high", "methods_by_depth",
-           "location_quartile_pairs", "biodiversity_pollution_correlation"}

@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 from tidewater.functions.dates import date_key
 from tidewater.operators.fanout import replicate
 from tidewater.operators.numbering import number_distinct, ordered_ids
-from tidewater.operators.relational import broadcast_if_small
-
 DIMENSIONS = [
     "dim_ocean", "dim_region", "dim_location", "dim_marine_setting", "dim_sampling_method",
     "dim_unit", "dim_concentration_class", "dim_date", "dim_organization",
@@ -245,9 +243,9 @@ class DerivedStar(Star):
             df = self._with_location(df)
         for name, (label, id_col) in LABEL_DIMENSIONS.items():
             if id_col in wanted:
-                df = df.join(broadcast_if_small(self.table(name)), [label], "left")
+                df = df.join(self.table(name), [label], "left")
         if "concentration_id" in wanted:
-            df = df.join(broadcast_if_small(self.table("dim_concentration_class")),
+            df = df.join(self.table("dim_concentration_class"),
                          ["concentration_class_range", "concentration_class_text"], "left")
         if "date_id" in wanted:
             df = df.withColumn("date_id", date_key("full_date"))
@@ -258,21 +256,20 @@ class DerivedStar(Star):
 
         Samples are first counted per coordinate pair, so the match joins
         distinct pairs only; the m copies a pair needs are then produced by a
-        balanced fan-out.  A busy site never becomes one skewed join task.
+        balanced fan-out, above which nothing is joined: a busy site never
+        becomes one skewed join task.
         """
-        counts = self.samples.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("_m"))
+        counts = self._with_location(self.samples.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("_m")))
         p = self.species.select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "species_count")
         on = F.col("latitude").eqNullSafe(F.col("_lat")) & F.col("longitude").eqNullSafe(F.col("_lon"))
-        matched = counts.join(p, on, "inner").select("latitude", "longitude", "species_count", "_m")
+        matched = counts.join(p, on, "inner").select("location_id", "species_count", "_m")
         sample_only = counts.join(p, on, "left_anti").select(
-            "latitude", "longitude", F.lit(None).cast("int").alias("species_count"), "_m")
-        species_only = p.join(counts, on, "left_anti").select(
-            F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"), "species_count",
-            F.lit(1).cast("long").alias("_m"))
-        rows = replicate(matched.unionByName(sample_only), "_m").drop("_m").unionByName(species_only.drop("_m"))
-        located = self._with_location(rows)
-        return located.select(
-            F.monotonically_increasing_id().alias("species_id"), "location_id", "species_count")
+            "location_id", F.lit(None).cast("int").alias("species_count"), "_m")
+        species_only = self._with_location(p.join(counts, on, "left_anti").select(
+            F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"), "species_count"))
+        rows = replicate(matched.unionByName(sample_only), "_m").select("location_id", "species_count")
+        rows = rows.unionByName(species_only.select("location_id", "species_count"))
+        return rows.select(F.monotonically_increasing_id().alias("species_id"), "location_id", "species_count")
 
 
 def build_star(samples: DataFrame, species: DataFrame) -> DerivedStar:

@@ -1,7 +1,7 @@
 """Validating and publishing the star as a warehouse.
 
-A refresh writes all eleven tables into a new version folder
-``<warehouse>/v=<version>/<table>``, dimensions first, and only then writes
+A refresh builds and checks all eleven tables in a staging folder, copies them
+to a new version folder ``<warehouse>/v=<version>/<table>``, and then writes
 the version's ``_manifest`` (one row per table with its row count).  Readers
 open the newest version that has a manifest, so they see either the old
 warehouse or the new one, never a mix; a refresh that stops half-way leaves a
@@ -21,6 +21,7 @@ from tidewater.operators import quality
 from tidewater.plans.star import (
     DIMENSIONS, FACTS, LABEL_DIMENSIONS, SCHEMAS, TABLES, DerivedStar, FrameStar, Star, StoredStar, conform)
 from tidewater.rules import LABEL_LENGTHS
+from tidewater.session import checkpoint_dir
 
 MANIFEST = "manifest"
 
@@ -92,39 +93,82 @@ def new_version() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def stage(star: Star, folder: str) -> StoredStar:
+    """Write the eleven tables under ``folder``, dimensions first, and return the stored star.
+
+    Cleaned records are stored first, so cleaning runs once however many tables
+    need it, and facts look their keys up in the stored dimensions.
+    """
+    spark = star.table("dim_ocean").sparkSession
+    if isinstance(star, DerivedStar):
+        star = star.staged(f"{folder}/cleaned")
+    for name in DIMENSIONS + FACTS:
+        _write_table(star.table(name), name, f"{folder}/{name}")
+        if name in DIMENSIONS and isinstance(star, DerivedStar):
+            star.use_dimension(name, spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}"))
+    return StoredStar(spark, folder)
+
+
+def _write_table(df: DataFrame, name: str, path: str) -> None:
+    df = conform(df, name)
+    if name == "fact_microplastics":
+        # Clustering by date gives tight row-group statistics for date windows.
+        df = df.sortWithinPartitions("date_id")
+    df.write.parquet(path)
+
+
+def appended(old: Star, new: Star) -> FrameStar:
+    """``old`` with the facts of ``new`` added.
+
+    Dimension members that ``old`` knows keep their ids; others get ids after
+    its largest.  The ids of added facts continue after those of ``old``.
+    """
+    frames, renumbered = {}, {}
+    for name in DIMENSIONS:
+        ident, *natural = [f.name for f in SCHEMAS[name].fields]
+        known, fresh = old.table(name), new.table(name)
+        if name == "dim_date":  # its key is the date itself
+            frames[name] = known.unionByName(fresh.join(known, ident, "left_anti"))
+            continue
+        last = known.agg(F.coalesce(F.max(ident), F.lit(0))).first()[0]
+        ids = fresh.join(known.select(F.col(ident).alias("_old"), *natural), natural, "left").select(
+            F.col(ident).alias("_new"), F.coalesce("_old", F.col(ident) + last).cast("int").alias(ident), F.col("_old").isNull().alias("_added"), *natural)
+        frames[name] = known.unionByName(ids.filter("_added").select(ident, *natural))
+        renumbered[ident] = ids.select(F.col("_new"), F.col(ident).alias("_id"))
+    for name in FACTS:
+        columns = [f.name for f in SCHEMAS[name].fields]
+        last = old.table(name).agg(F.coalesce(F.max(columns[0]), F.lit(-1))).first()[0]
+        facts = new.table(name).withColumn(columns[0], F.col(columns[0]) + last + 1)
+        for ident in (c for c in columns if c in renumbered):
+            facts = facts.join(renumbered[ident], F.col(ident) == F.col("_new"), "left").withColumn(ident, F.col("_id")).drop("_new", "_id")
+        frames[name] = old.table(name).unionByName(facts.select(columns))
+    return FrameStar(frames)
+
+
 def write_star(star: Star, warehouse: str, mode: str = "overwrite", version: str | None = None) -> str:
-    """Write the eleven tables (dimensions first), check them, then publish them together.
+    """Build and check the eleven tables outside the warehouse, then publish them together.
 
-    The tables go to a version folder that no reader opens until its manifest
-    exists.  The rules of ``check_constraints`` run on the stored copies, so
-    the star is computed once rather than once for the checks and again for
-    the write; on a violation the version is left unpublished and
-    ``ConstraintViolation`` is raised.  Returns the published version.
+    The tables are staged in the session's shared checkpoint folder.  If a rule
+    of ``check_constraints`` is broken there, ``ConstraintViolation`` is raised
+    and the warehouse is not touched.  Checked tables are copied to a new
+    version, which readers open once its manifest exists.
 
-    ``mode='append'`` appends to the tables of the current version instead of
-    starting a new one (row counts then add); such an append is visible to
-    readers as it happens.
+    ``mode='append'`` publishes the current version's rows and the new ones
+    together (see ``appended``); the current version itself never changes.
+    Returns the published version.
     """
     spark = star.table("dim_ocean").sparkSession
-    if mode == "append":
-        version = current_version(spark, warehouse) or version or new_version()
-    else:
-        version = version or new_version()
+    version = version or new_version()
+    staging = f"{checkpoint_dir(spark).rstrip('/')}/tidewater/staging/{version}"
+    staged = stage(star, f"{staging}/new")
+    current = current_version(spark, warehouse) if mode == "append" else None
+    if current:
+        staged = stage(appended(read_star(spark, warehouse, current), staged), f"{staging}/all")
+    validate(staged)
     root = f"{warehouse.rstrip('/')}/v={version}"
-    if isinstance(star, DerivedStar):
-        star = star.staged(f"{root}/staging")
     for name in DIMENSIONS + FACTS:
-        df = conform(star.table(name), name)
-        if name == "fact_microplastics":
-            # Clustering by date gives tight row-group statistics for date windows.
-            df = df.sortWithinPartitions("date_id")
-        df.write.mode(mode).parquet(f"{root}/{name}")
-        if name in DIMENSIONS and isinstance(star, DerivedStar):
-            # Facts look keys up in the stored dimension, not in a recomputation of it.
-            star.use_dimension(name, spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}"))
-    stored = StoredStar(spark, root)
-    validate(stored)
-    table_counts(stored).coalesce(1).write.mode("overwrite").parquet(f"{root}/{MANIFEST}")
+        _write_table(staged.table(name), name, f"{root}/{name}")
+    table_counts(StoredStar(spark, root)).coalesce(1).write.parquet(f"{root}/{MANIFEST}")
     return version
 
 
