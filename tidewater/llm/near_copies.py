@@ -89,7 +89,7 @@ def _draw(items, rows, counts, horizon, earliest, size: int) -> None:
 
 def band_hashes(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """One hash per band, different bands never sharing a value but by chance."""
-    places = signatures.view(np.uint32).astype(U64).reshape(len(signatures), bands, -1)
+    places = signatures.view(np.uint32).astype(U64).reshape(len(signatures), bands, signatures.shape[1] // bands)
     out = np.tile(np.arange(bands, dtype=U64), (len(signatures), 1))
     for i in range(places.shape[2]):
         out = mix(out * U64(MULTIPLIER) + places[:, :, i])
