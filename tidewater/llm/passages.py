@@ -121,8 +121,13 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         for a, b in row_slices([batch["text"]]):
             part = batch.slice(a, b - a)
             _, anchors, rows, _, _ = cut(part["text"], size)
-            taken = part.select(["key_a", "key_b", "copies"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), *taken.columns], ["anchor", *_KEY, "copies"])
+            order = np.lexsort((anchors, rows))
+            anchors, rows = anchors[order], rows[order]
+            new = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)])
+            times = np.diff(np.append(new, len(rows)))  # a text names each of its anchors once
+            keys = part.select(_KEY).take(pa.array(rows[new]))
+            found = pa.array(np.asarray(part["copies"])[rows[new]] * times)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), *keys.columns, found], ["anchor", *_KEY, "copies"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
