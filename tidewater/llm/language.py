@@ -132,13 +132,14 @@ class Labeller:
     def __init__(self, model: Model):
         self._model, self._known = model, {}
         self._scores = np.zeros((0, len(model.languages)), np.float32)
+        self._letters = np.zeros(0, np.int64)
 
     def learn_words(self, words: set[str]) -> None:
         """Score new words by every language that their script allows; each letter counts about once."""
         new = [w for w in words if w not in self._known]
         if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()
-            self._scores, new = self._scores[:0], list(words)
+            self._scores, self._letters, new = self._scores[:0], self._letters[:0], list(words)
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
             starts = np.cumsum([0, *(len(w) + 1 for w in some[:-1])])
@@ -151,10 +152,12 @@ class Labeller:
                     scores[rows, np.flatnonzero(~allowed)] = scores[rows[:, 0]].min(axis=1, keepdims=True) - 2 * SWITCH
             self._known.update(zip(some, range(len(self._scores), len(self._scores) + len(some))))
             self._scores = np.concatenate([self._scores, scores.astype(np.float32)])
+            self._letters = np.append(self._letters, [len(w) for w in some])
 
-    def scores(self, words: list[str]) -> np.ndarray:
-        """Scores of learnt words, one column per language."""
-        return self._scores[list(map(self._known.__getitem__, words))].astype(np.float64)
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of learnt words, one column per language, and their numbers of letters."""
+        rows = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        return self._scores.take(rows, axis=0).astype(np.float64), self._letters.take(rows)
 
     def path(self, scores: np.ndarray) -> np.ndarray:
         """The best language for every word.
@@ -171,17 +174,23 @@ class Labeller:
 
 def viterbi(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The labels with the highest sum of scores, less ``switch`` for each change of label."""
-    total, came = scores[0].tolist(), []
+    total = scores[0].tolist()
+    totals = [total]
     for row in scores[1:].tolist():
-        top = max(total)
-        source = total.index(top)
-        top -= switch
-        came.append([i if t >= top else source for i, t in enumerate(total)])
+        top = max(total) - switch
         total = [(t if t >= top else top) + s for t, s in zip(total, row)]
-    out = [total.index(max(total))]
-    for back in reversed(came):
-        out.append(back[out[-1]])
-    return np.array(out[::-1])
+        totals.append(total)
+    reached = np.array(totals)
+    best = reached.argmax(axis=1)
+    left = reached < reached.max(axis=1, keepdims=True) - switch  # where the next word's label was entered by a switch
+    out = np.empty(len(scores), np.int64)
+    end, label = len(scores), int(best[-1])
+    while end:
+        switches = np.flatnonzero(left[: end - 1, label])
+        begin = int(switches[-1]) + 1 if len(switches) else 0
+        out[begin:end] = label
+        end, label = begin, int(best[begin - 1])
+    return out
 
 
 def _with_words(texts: pa.Array, labeller: Labeller) -> Iterator[tuple[str, list[str]]]:
@@ -199,8 +208,9 @@ def label(texts: pa.Array, labeller: Labeller, languages: list[str]) -> pa.Array
         if not words or not languages:
             out.append({"lang": UNKNOWN, "score": 0.0, "spans": []})
             continue
-        path = labeller.path(labeller.scores(words))
-        letters = np.bincount(path, [len(w) for w in words], len(languages))
+        scores, sizes = labeller.look_up(words)
+        path = labeller.path(scores)
+        letters = np.bincount(path, sizes, len(languages))
         main = int(letters.argmax())
         cuts = np.flatnonzero(np.diff(path)) + 1
         spans = [{"start": 0, "end": len(text), "lang": languages[main]}]
@@ -230,4 +240,5 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     labelled.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     kind = "struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>>"
-    return docs.withColumn("language", F.arrow_udf(labelled, kind)(F.col(text)))
+    # Declared nondeterministic so that a filter on the result does not label every text a second time.
+    return docs.withColumn("language", F.arrow_udf(labelled, kind).asNondeterministic()(F.col(text)))
