@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -55,7 +56,7 @@ class WordIds:
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
