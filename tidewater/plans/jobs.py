@@ -194,7 +194,7 @@ def concentration_matrix(spark, data_dir, start_date=None, end_date=None):
 
 
 def map_points(spark, data_dir):
-    return reports.map_points(queries.paired_observations(star(spark, data_dir)))
+    return reports.map_points(star(spark, data_dir))
 
 
 def critical_zones_table(spark, data_dir, start_date=None, end_date=None):

@@ -89,7 +89,7 @@ def report_tables(star: Star, start_date=None, end_date=None, keep: Callable[[st
     r["hotspot_totals"] = reports.hotspot_totals(r["hotspot_samples"])
     r["concentration_table"] = reports.concentration_table(r["concentration_by_region"])
     r["concentration_matrix"] = reports.concentration_matrix(r["concentration_table"])
-    r["map_points"] = reports.map_points(r["paired_observations"])
+    r["map_points"] = reports.map_points(star)
     r["critical_zones_table"] = reports.critical_zones_table(r["region_ocean_totals"])
     return {name: r[name] if name in REPORT_ORDER[:17] else keep(name, r[name]) for name in REPORT_ORDER}
 

@@ -2,8 +2,7 @@
 
 Each function takes the result of one query and returns the table a chart is
 drawn from.  Inputs are aggregated query results (one row per year, ocean,
-method or region), except ``map_points`` which ranks the pair rows of
-``paired_observations`` with a distributed top-k.
+method or region), except ``map_points``, which reads the star itself.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.labels import class_key
+from tidewater.plans.star import Star
 from tidewater.rules import CLASS_TEXT_COLUMNS, CLASS_TEXT_ORDER, DEPTH_BANDS_EN_DASH, MONTH_NAMES, UNKNOWN_BAND
 
 
@@ -144,28 +144,42 @@ def concentration_matrix(concentration_table: DataFrame) -> DataFrame:
     return concentration_table.groupBy("region").agg(*cells).orderBy(F.asc(class_key(F.col("region"))))
 
 
-def map_points(paired_observations: DataFrame, top: int = 200) -> DataFrame:
+def _top_points(star: Star, groups: DataFrame, layer: str, value: str, top: int) -> DataFrame:
+    """The ``top`` highest rows of one map layer, from groups of equal rows with their number ``weight``."""
+    lon = F.when(F.col("longitude") > 180, F.col("longitude") - 360).otherwise(F.col("longitude"))
+    order = [F.desc("value"), F.asc("latitude"), F.asc("longitude")]
+    placed = (
+        groups.where(F.col(value).isNotNull()).join(star.table("dim_location"), "location_id")
+        .where(F.col("latitude").between(-90, 90)).withColumn("longitude", lon)
+        .where(F.col("longitude").between(-180, 180))
+        .select(F.lit(layer).alias("layer"), "latitude", "longitude", F.col(value).cast("double").alias("value"), "weight")
+    )
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("weight"), F.lit(top).cast("long"))))
+    expanded = placed.orderBy(*order).limit(top).select("*", copies.alias("_copy"))
+    return expanded.orderBy(*order).limit(top).select("layer", "latitude", "longitude", "value")
+
+
+def map_points(star: Star, top: int = 200) -> DataFrame:
     """The ``top`` richest species points and ``top`` most polluted sample points, with marker sizes.
 
+    Points are rows of ``paired_observations``, where a location's rows repeat
+    once per partner.  Equal rows are ranked as one group with their number,
+    and only the highest groups are expanded, so the pairs are never built.
+
     Coordinates are kept in range: latitude within [-90, 90], a longitude above
     180 has 360 subtracted once, and longitudes outside [-180, 180] are dropped.
     """
-    lon = F.when(F.col("longitude") > 180, F.col("longitude") - 360).otherwise(F.col("longitude"))
-    placed = (
-        paired_observations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                                  & F.col("latitude").between(-90, 90))
-        .withColumn("longitude", lon).where(F.col("longitude").between(-180, 180))
-    )
-    species = (placed.where(F.col("species_count").isNotNull())
-               .orderBy(F.desc("species_count"), "latitude", "longitude").limit(top)
-               .select(F.lit("species").alias("layer"), "latitude", "longitude",
-                       F.col("species_count").cast("double").alias("value")))
-    micro = (placed.where(F.col("measurement").isNotNull())
-             .orderBy(F.desc("measurement"), "latitude", "longitude").limit(top)
-             .select(F.lit("microplastics").alias("layer"), "latitude", "longitude",
-                     F.col("measurement").alias("value")))
+    n, partners = F.count(F.lit(1)).alias("_n"), F.sum("_n").alias("_partners")
+    species = star.table("fact_species").where(F.col("location_id").isNotNull()).groupBy("location_id", "species_count").agg(n)
+    samples = star.fact(["location_id", "measurement"]).where(F.col("location_id").isNotNull())
+    samples = samples.groupBy("location_id", "measurement").agg(n)
+    weight = (F.col("_n") * F.coalesce("_partners", F.lit(1))).alias("weight")
+    rich = species.join(samples.groupBy("location_id").agg(partners), "location_id", "left").select("location_id", "species_count", weight)
+    polluted = samples.join(species.groupBy("location_id").agg(partners), "location_id").select("location_id", "measurement", weight)
+    points = _top_points(star, rich, "species", "species_count", top).unionByName(
+        _top_points(star, polluted, "microplastics", "measurement", top))
     scale = F.when(F.col("layer") == "species", F.lit(20.0)).otherwise(F.lit(50.0))
-    return species.unionByName(micro).withColumn("size", scale * F.log1p("value"))
+    return points.withColumn("size", scale * F.log1p("value"))
 
 
 def critical_zones_table(region_ocean_totals: DataFrame) -> DataFrame:
