@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.graph import components
+from tidewater.llm.shares import join_back, shares_held
 from tidewater.llm.words import MULTIPLIER, U64, Words, mix, row_slices, text_key, window_hashes, words_of
 from tidewater.session import checkpoint_dir
 
@@ -135,12 +136,13 @@ def _stars(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.count(F.lit(1)).alias("n"),
             F.min("key_a").alias("low_a"), F.min_by("key_b", "key_a").alias("low_b"),
             F.max("key_a").alias("high_a"), F.max_by("key_b", "key_a").alias("high_b"),
+            shares_held("key_a").alias("held"),
         )
         .filter("n > 1")
     )
     member, ends = F.struct("key_a", "key_b"), [F.struct(F.col(f"{e}_a").alias("key_a"), F.col(f"{e}_b").alias("key_b")) for e in ("low", "high")]
-    pairs = buckets.join(heads, "bucket").select(member.alias("node"), F.explode(F.array(*ends)).alias("other"))
-    return pairs.filter("node != other").distinct(), heads.filter("n > 3").select("bucket")
+    pairs = join_back(buckets, heads, ["bucket"], "key_a").select(member.alias("node"), F.explode(F.array(*ends)).alias("other"))
+    return pairs.filter("node != other").distinct(), heads.filter("n > 3").select("bucket", "held")
 
 
 def candidate_pairs(signed: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     """
     buckets = signed.select("key_a", "key_b", F.posexplode("bands").alias("band", "bucket"))
     pairs, crowded = _stars(buckets)
-    again = buckets.join(crowded, "bucket").select("key_a", "key_b", "band").join(signed, ["key_a", "key_b"])
+    again = join_back(buckets, crowded, ["bucket"], "key_a").select("key_a", "key_b", "band").join(signed, ["key_a", "key_b"])
     finer = F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(4)),
         lambda i: F.xxhash64(F.get("bands", F.col("band")), F.get("bands", (F.col("band") + i) % BANDS)),

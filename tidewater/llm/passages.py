@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.shares import join_back, shares_held
 from tidewater.llm.words import MULTIPLIER, U64, mix, row_slices, text_key, window_hashes, words_of
 
 PASSAGE_WORDS = 35
@@ -161,7 +162,7 @@ def _passages(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 
 def _match(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "single", "passage_a", "passage_b", "copies", "windows", "passage"]
+    names = ["anchor", "single", "passage_a", "passage_b", "copies", "windows", "passage", "held"]
     rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in names)))
     out: list[tuple] = []
     for _, group in groupby(rows, key=lambda row: row[0]):
@@ -170,7 +171,7 @@ def _match(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             found = [(1 << row[5]) - 1 if row[4] > 1 else 0 for row in group]
         else:
             found = repeated_windows([row[6].split() for row in group], [row[4] for row in group], size)
-        out += [(*row[:4], mask) for row, mask in zip(group, found) if mask]
+        out += [(*row[:4], row[7], mask) for row, mask in zip(group, found) if mask]
         if len(out) >= 10_000:
             yield _matches(out)
             out = []
@@ -178,8 +179,8 @@ def _match(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 
 
 def _matches(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[]] * 5
-    names = ["anchor", "single", "passage_a", "passage_b", "repeated"]
+    columns = zip(*rows) if rows else [[]] * 6
+    names = ["anchor", "single", "passage_a", "passage_b", "held", "repeated"]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
@@ -224,10 +225,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", size: int = PA
     texts = texts.groupBy(*_KEY).agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     anchors = texts.mapInArrow(lambda b: _anchors(b, size), "anchor long, key_a long, key_b long, copies long")
     repeated = (
-        anchors.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("texts")).filter("n > 1")
-        .select("anchor", (F.col("texts") > busy).alias("busy"))
+        anchors.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("texts"), shares_held("key_a").alias("held"))
+        .filter("n > 1").select("anchor", (F.col("texts") > busy).alias("busy"), "held")
     )
-    wanted = anchors.join(repeated, "anchor").groupBy(*_KEY).agg(F.collect_set(F.struct("anchor", "busy")).alias("anchors"))
+    wanted = join_back(anchors, repeated, ["anchor"], "key_a").groupBy(*_KEY).agg(F.collect_set(F.struct("anchor", "busy")).alias("anchors"))
     runs = texts.join(wanted, _KEY).mapInArrow(
         lambda b: _passages(b, size),
         "anchor long, passage binary, single long, key_a long, key_b long, copies long, first long, windows long",
@@ -237,11 +238,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", size: int = PA
     name = ["anchor", "single", "passage_a", "passage_b"]
     found = (
         runs.groupBy(*name)
-        .agg(F.sum("copies").alias("copies"), F.first("windows").alias("windows"), F.first("passage").alias("passage"))
+        .agg(F.sum("copies").alias("copies"), F.first("windows").alias("windows"), F.first("passage").alias("passage"), shares_held("key_a").alias("held"))
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(lambda b: _match(b, size), "anchor long, single long, passage_a long, passage_b long, repeated long")
+        .mapInArrow(lambda b: _match(b, size), "anchor long, single long, passage_a long, passage_b long, held long, repeated long")
     )
-    spans = runs.join(found, name).groupBy(*_KEY).agg(F.collect_list(F.struct("first", "repeated")).alias("found"))
+    spans = join_back(runs, found, name, "key_a").groupBy(*_KEY).agg(F.collect_list(F.struct("first", "repeated")).alias("found"))
     kept = texts.join(spans, _KEY, "left").mapInArrow(
         lambda b: _remove(b, size), "key_a long, key_b long, n_words long, n_removed long, kept_text string"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import contamination, credentials, language, licences, near_copies, neighbours, packing, passages, personal_data
+from tidewater.llm.shares import join_back, shares_held
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,11 +72,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-copies of every document, named by its smallest ``doc_id``, and the class's size."""
     classed = near_copies.near_copy_classes(_table(spark, folder, "documents")).select("doc_id", "copy_class")
-    sizes = classed.groupBy("copy_class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     alone = F.col("copy_class").isNull()
-    return classed.join(sizes.filter(~alone), "copy_class", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size")
-    )
+    some = classed.filter(~alone).withColumn("row", F.xxhash64("doc_id"))
+    sizes = some.groupBy("copy_class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), shares_held("row").alias("held"))
+    named = join_back(some, sizes, ["copy_class"], "row").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "class_size")
+    return named.union(classed.filter(alone).select("doc_id", "doc_id", F.lit(1)))
 
 
 def held_out(ident: str = "doc_id") -> Column:
