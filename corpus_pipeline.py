@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import contamination, credentials, language, near_copies, packing
@@ -24,9 +24,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every class of near-copies, and all that are copies of nothing."""
     classed = near_copies.near_copy_classes(docs)
-    order = Window.partitionBy("copy_class").orderBy("doc_id")
-    first = classed.filter("copy_class is not null").withColumn("_n", F.row_number().over(order)).filter("_n = 1")
-    return first.select(docs.columns).union(classed.filter("copy_class is null").select(docs.columns))
+    # An aggregate, unlike a window, leaves one row of each class in every task before any row travels.
+    first = F.min_by(F.struct(*docs.columns), F.struct("doc_id", F.xxhash64("text")))
+    kept = classed.filter("copy_class is not null").groupBy("copy_class").agg(first.alias("first"))
+    return kept.select("first.*").union(classed.filter("copy_class is null").select(docs.columns))
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
