@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no band with probability 3e-6.
 BANDS, BAND_ROWS = 32, 5
+#: The lowest bits of a band's hash, which hold the band's number.
+NUMBER = 63
 
 
 def shingle_counts(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,12 +91,13 @@ def _draw(items, rows, counts, horizon, earliest, size: int) -> None:
 
 
 def band_hashes(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """One hash per band, different bands never sharing a value but by chance."""
+    """One hash per band, with the band's number in its lowest bits."""
     places = signatures.view(np.uint32).astype(U64).reshape(len(signatures), bands, signatures.shape[1] // bands)
-    out = np.tile(np.arange(bands, dtype=U64), (len(signatures), 1))
+    number = np.arange(bands, dtype=U64)
+    out = np.tile(number, (len(signatures), 1))
     for i in range(places.shape[2]):
         out = mix(out * U64(MULTIPLIER) + places[:, :, i])
-    return out.view(np.int64)
+    return (out & ~U64(NUMBER) | number).view(np.int64)
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,19 +132,17 @@ def _confirm(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 
 def _stars(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Link each member of a bucket to the bucket's first and last text; also return buckets of over three."""
+    """Link each member of a bucket to the bucket's first and last text; also return buckets of over three.
+
+    Buckets use one of eight orders, so that members of a group meet different texts in different buckets.
+    """
+    order = F.xxhash64("id", F.col("bucket").bitwiseAND(7))
     heads = (
         buckets.groupBy("bucket")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("key_a").alias("low_a"), F.min_by("key_b", "key_a").alias("low_b"),
-            F.max("key_a").alias("high_a"), F.max_by("key_b", "key_a").alias("high_b"),
-            shares_held("key_a").alias("held"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("low"), F.max_by("id", order).alias("high"), shares_held("id").alias("held"))
         .filter("n > 1")
     )
-    member, ends = F.struct("key_a", "key_b"), [F.struct(F.col(f"{e}_a").alias("key_a"), F.col(f"{e}_b").alias("key_b")) for e in ("low", "high")]
-    pairs = join_back(buckets, heads, ["bucket"], "key_a").select(member.alias("node"), F.explode(F.array(*ends)).alias("other"))
+    pairs = join_back(buckets, heads, ["bucket"], "id").select(F.col("id").alias("node"), F.explode(F.array("low", "high")).alias("other"))
     return pairs.filter("node != other").distinct(), heads.filter("n > 3").select("bucket", "held")
 
 
@@ -152,44 +153,47 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     buckets, where those two may be strangers to the rest, are also split by
     four further bands each, so that close texts meet in small company.
     """
-    buckets = signed.select("key_a", "key_b", F.posexplode("bands").alias("band", "bucket"))
+    buckets = signed.select("id", F.explode("bands").alias("bucket"))
     pairs, crowded = _stars(buckets)
-    again = join_back(buckets, crowded, ["bucket"], "key_a").select("key_a", "key_b", "band").join(signed, ["key_a", "key_b"])
+    band = F.col("bucket").bitwiseAND(NUMBER).cast("int").alias("band")
+    again = join_back(buckets, crowded, ["bucket"], "id").select("id", band).join(signed.select("id", "bands"), "id")
     finer = F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(4)),
         lambda i: F.xxhash64(F.get("bands", F.col("band")), F.get("bands", (F.col("band") + i) % BANDS)),
     ))
-    return pairs.union(_stars(again.select("key_a", "key_b", finer.alias("bucket")))[0]).distinct()
+    return pairs.union(_stars(again.select("id", finer.alias("bucket")))[0]).distinct()
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
-    """Add ``copy_class``, equal for documents joined by links of similarity ``threshold`` or more.
+    """Add ``copy_class``, a number equal for documents joined by links of similarity ``threshold`` or more.
 
     Exact copies fall together by their text's key and are compared once.  Each
     text is first compared with its first candidate; other candidates are then
     left out if both texts are copies of the same one, which keeps a large
     group of near-copies linear.  A null, empty or blank text has a null class: it is
-    a copy of nothing.  Repeated rows, null ids and further columns pass through.
+    a copy of nothing.  Repeated rows, null ids and further columns pass
+    through; a column named ``copy_class`` is replaced.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(docs.sparkSession)
+    keys = ["key_a", "key_b"]
     texts = docs.select(*text_key(F.col(text)), F.col(text).alias("text")).filter("text is not null")
     signed = (
         texts.mapInArrow(_bands, "key_a long, key_b long, bands array<long>")
-        .groupBy("key_a", "key_b").agg(F.first("bands").alias("bands")).checkpoint()
+        .groupBy(*keys).agg(F.first("bands").alias("bands"))
+        .withColumn("id", F.monotonically_increasing_id()).checkpoint()  # the numbers hold from here on
     )
     pairs = candidate_pairs(signed).checkpoint()
-    nodes = pairs.select("node").union(pairs.select("other")).distinct().select("node.*")
+    nodes = pairs.select("node").union(pairs.select("other")).distinct()
+    named = signed.select(*keys, F.col("id").alias("node")).join(nodes, "node")
     compared = (
-        texts.join(nodes, ["key_a", "key_b"], "left_semi")
-        .groupBy(F.struct("key_a", "key_b").alias("node")).agg(F.first("text").alias("text")).checkpoint()
+        texts.groupBy(*keys).agg(F.first("text").alias("text"))  # first, so that exact copies do not travel
+        .join(named, keys).select("node", "text").checkpoint()
     )
 
     def confirmed(some: DataFrame) -> DataFrame:
         other = compared.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
         both = some.join(other, "other").join(compared, "node")
-        key = "struct<key_a:bigint,key_b:bigint>"
-        return both.mapInArrow(lambda b: _confirm(b, threshold), f"node {key}, other {key}").checkpoint()
+        return both.mapInArrow(lambda b: _confirm(b, threshold), "node long, other long").checkpoint()
 
     first = confirmed(pairs.groupBy("node").agg(F.min("other").alias("other")))
     head = [first.select(F.col("node").alias(c), F.least("node", "other").alias(f"{c}_head")) for c in ("node", "other")]
@@ -197,12 +201,8 @@ def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SI
         F.coalesce("node_head", "node") != F.coalesce("other_head", "other")
     )
     links = first.union(confirmed(apart.select("node", "other")))
-    classes = components(links, "node", "other").select("node.*", "component")
-    key = F.when(F.col(text).rlike(r"[^ \t-\r]"), F.struct(*text_key(F.col(text))))
-    classes = classes.select(F.struct("key_a", "key_b").alias("_copy_key"), F.col("component").alias("_component"))
-    return (
-        docs.withColumn("_copy_key", key)
-        .join(classes, "_copy_key", "left")
-        .withColumn("copy_class", F.coalesce("_component", "_copy_key"))
-        .drop("_copy_key", "_component")
-    )
+    linked = components(links, "node", "other").withColumnRenamed("node", "id")
+    classes = signed.select("id", *(F.col(k).alias(f"_{k}") for k in keys)).join(linked, "id", "left")
+    classes = classes.select("_key_a", "_key_b", F.coalesce("component", "id").alias("copy_class"))
+    keyed = docs.drop("copy_class").withColumns(dict(zip(("_key_a", "_key_b"), text_key(F.col(text)))))
+    return keyed.join(classes, ["_key_a", "_key_b"], "left").drop("_key_a", "_key_b")

@@ -71,7 +71,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-copies of every document, named by its smallest ``doc_id``, and the class's size."""
-    classed = near_copies.near_copy_classes(_table(spark, folder, "documents")).select("doc_id", "copy_class")
+    classed = near_copies.near_copy_classes(_table(spark, folder, "documents")).select("doc_id", "copy_class").checkpoint()
     alone = F.col("copy_class").isNull()
     some = classed.filter(~alone).withColumn("row", F.xxhash64("doc_id"))
     sizes = some.groupBy("copy_class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), shares_held("row").alias("held"))
