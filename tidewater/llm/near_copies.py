@@ -11,7 +11,7 @@ whole texts decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,12 +104,13 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in row_slices([batch["text"]]):
             part = batch.slice(a, b - a)
-            signed = bag_minhash(*shingle_counts(words_of(part["text"])), b - a, BANDS * BAND_ROWS)
+            items, rows, counts = shingle_counts(words_of(part["text"]))
+            signed = bag_minhash(items, rows, counts, b - a, BANDS * BAND_ROWS)
             full = np.isfinite(signed[:, 0])
             hashes = band_hashes(signed[full])
             lists = pa.ListArray.from_arrays(np.arange(len(hashes) + 1, dtype=np.int32) * BANDS, hashes.ravel())
-            kept = part.filter(pa.array(full))
-            yield pa.RecordBatch.from_arrays([kept["key_a"], kept["key_b"], lists], ["key_a", "key_b", "bands"])
+            kept, sizes = part.filter(pa.array(full)), np.bincount(rows, counts, b - a)[full].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([kept["key_a"], kept["key_b"], lists, pa.array(sizes)], ["key_a", "key_b", "bands", "size"])
 
 
 def weighted_overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -131,37 +132,70 @@ def _confirm(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
             yield part.filter(pa.array(alike)).select(["node", "other"])
 
 
-def _stars(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Link each member of a bucket to the bucket's first and last text; also return buckets of over three.
+def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``node, other`` of each text and the first and last text of its buckets, and the rows ``id, bucket`` of all others.
 
-    Buckets use one of eight orders, so that members of a group meet different texts in different buckets.
+    A bucket holds the texts that share a band.  It uses one of eight orders,
+    so that members of a group meet different texts in different buckets.
     """
+    buckets = signed.select("id", F.explode("bands").alias("bucket"))
     order = F.xxhash64("id", F.col("bucket").bitwiseAND(7))
     heads = (
         buckets.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("low"), F.max_by("id", order).alias("high"), shares_held("id").alias("held"))
         .filter("n > 1")
     )
-    pairs = join_back(buckets, heads, ["bucket"], "id").select(F.col("id").alias("node"), F.explode(F.array("low", "high")).alias("other"))
-    return pairs.filter("node != other").distinct(), heads.filter("n > 3").select("bucket", "held")
+    met = join_back(buckets, heads, ["bucket"], "id").checkpoint()
+    pairs = met.select(F.col("id").alias("node"), F.explode(F.array("low", "high")).alias("other")).filter("node != other").distinct()
+    return pairs, met.filter("n > 3 and id != low and id != high").select("id", "bucket")
+
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the components that ``links`` join one label."""
+    ends = [labels.select(F.col("node").alias(c), F.col("component").alias(f"{c}_of")) for c in ("node", "other")]
+    joined = components(links.join(ends[0], "node").join(ends[1], "other").filter("node_of != other_of"), "node_of", "other_of")
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("lower"))
+    return labels.join(joined, "component", "left").select("node", "size", F.coalesce("lower", "component").alias("component")).checkpoint()
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``node, other`` of texts that share a band.
 
-    A bucket links its members to two of them, not all to all.  Crowded
-    buckets, where those two may be strangers to the rest, are also split by
-    four further bands each, so that close texts meet in small company.
+def _decide_all(members: DataFrame, labels: DataFrame, links: DataFrame, confirmed: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+    """Compare members of each bucket until every two of them are in one component or were compared.
+
+    Each round takes heads from every bucket that still holds several
+    components, compares them with its other members and lets them go.  The
+    texts with most links come first: the original of many edited copies has
+    links to copies that have none to each other.  At first each text meets
+    only the best such head; then the number of heads grows eightfold by round.
     """
-    buckets = signed.select("id", F.explode("bands").alias("bucket"))
-    pairs, crowded = _stars(buckets)
-    band = F.col("bucket").bitwiseAND(NUMBER).cast("int").alias("band")
-    again = join_back(buckets, crowded, ["bucket"], "id").select("id", band).join(signed.select("id", "bands"), "id")
-    finer = F.explode(F.transform(
-        F.sequence(F.lit(1), F.lit(4)),
-        lambda i: F.xxhash64(F.get("bands", F.col("band")), F.get("bands", (F.col("band") + i) % BANDS)),
-    ))
-    return pairs.union(_stars(again.select("id", finer.alias("bucket")))[0]).distinct()
+    heads_wanted, tried = 0, None
+    while True:
+        degree = links.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+        known = labels.join(degree, "node", "left").select(F.col("node").alias("id"), "component", "size", F.coalesce("links", F.lit(0)).alias("links"))
+        named = members.select("id", "bucket").join(known, "id")
+        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), shares_held("id").alias("held"))
+        members = join_back(named, mixed.filter("low != high").select("bucket", "held"), ["bucket"], "id").checkpoint()
+        if members.isEmpty():
+            return labels
+        slot = F.pmod(F.xxhash64("id", "bucket", F.lit(heads_wanted)), F.lit(max(1, heads_wanted)))
+        best = F.max_by(F.struct("id", "component", "size", "links"), F.struct("links", F.xxhash64("id", F.lit(heads_wanted))))
+        heads = members.groupBy("bucket", slot.alias("slot")).agg(best.alias("head"), shares_held("id").alias("held"))
+        heads = heads.groupBy("bucket").agg(F.collect_list("head").alias("heads"), F.bit_or("held").alias("held"))
+        met = join_back(members, heads, ["bucket"], "id").checkpoint()
+        pairs = met.select("id", "component", "size", F.explode("heads").alias("head")).filter(
+            (F.col("component") != F.col("head.component"))
+            # Texts of too different a length cannot be similar enough.
+            & (F.least("size", "head.size") / F.greatest("size", "head.size") >= threshold)
+        )
+        if heads_wanted:
+            members = met.filter(~F.array_contains("heads.id", F.col("id")))
+        else:
+            pairs = pairs.groupBy("id").agg(F.max_by("head", F.struct("head.links", "head.id")).alias("head"))
+        pairs = pairs.select(F.least("id", "head.id").alias("node"), F.greatest("id", "head.id").alias("other")).distinct()
+        pairs = (pairs if tried is None else pairs.join(tried, ["node", "other"], "left_anti")).checkpoint()
+        tried = pairs if tried is None else tried.union(pairs)
+        found = confirmed(pairs)
+        labels, links = _merged(labels, found), links.union(found)
+        heads_wanted = max(1, 8 * heads_wanted)
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
@@ -170,7 +204,8 @@ def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SI
     Exact copies fall together by their text's key and are compared once.  Each
     text is first compared with its first candidate; other candidates are then
     left out if both texts are copies of the same one, which keeps a large
-    group of near-copies linear.  A null, empty or blank text has a null class: it is
+    group of near-copies linear.  In the end every two texts that share a band
+    are linked or were compared.  A null, empty or blank text has a null class: it is
     a copy of nothing.  Repeated rows, null ids and further columns pass
     through; a column named ``copy_class`` is replaced.
     """
@@ -178,11 +213,12 @@ def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SI
     keys = ["key_a", "key_b"]
     texts = docs.select(*text_key(F.col(text)), F.col(text).alias("text")).filter("text is not null")
     signed = (
-        texts.mapInArrow(_bands, "key_a long, key_b long, bands array<long>")
-        .groupBy(*keys).agg(F.first("bands").alias("bands"))
+        texts.mapInArrow(_bands, "key_a long, key_b long, bands array<long>, size long")
+        .groupBy(*keys).agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
         .withColumn("id", F.monotonically_increasing_id()).checkpoint()  # the numbers hold from here on
     )
-    pairs = candidate_pairs(signed).checkpoint()
+    pairs, others = candidate_pairs(signed)
+    pairs = pairs.checkpoint()
     nodes = pairs.select("node").union(pairs.select("other")).distinct()
     named = signed.select(*keys, F.col("id").alias("node")).join(nodes, "node")
     compared = (
@@ -201,7 +237,8 @@ def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SI
         F.coalesce("node_head", "node") != F.coalesce("other_head", "other")
     )
     links = first.union(confirmed(apart.select("node", "other")))
-    linked = components(links, "node", "other").withColumnRenamed("node", "id")
+    alone = signed.select(F.col("id").alias("node"), "size", F.col("id").alias("component")).join(nodes, "node")
+    linked = _decide_all(others, _merged(alone, links), links, confirmed, threshold).select(F.col("node").alias("id"), "component")
     classes = signed.select("id", *(F.col(k).alias(f"_{k}") for k in keys)).join(linked, "id", "left")
     classes = classes.select("_key_a", "_key_b", F.coalesce("component", "id").alias("copy_class"))
     keyed = docs.drop("copy_class").withColumns(dict(zip(("_key_a", "_key_b"), text_key(F.col(text)))))
