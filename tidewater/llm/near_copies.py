@@ -163,23 +163,25 @@ def _decide_all(members: DataFrame, labels: DataFrame, links: DataFrame, confirm
 
     Each round takes heads from every bucket that still holds several
     components, compares them with its other members and lets them go.  The
-    texts with most links come first: the original of many edited copies has
-    links to copies that have none to each other.  At first each text meets
-    only the best such head; then the number of heads grows eightfold by round.
+    original of many edited copies has links to copies that have none to each
+    other, so at first each text meets only the head with most links.  Then all
+    members of small buckets are heads; larger ones give those with most and
+    with fewest links, eight times as many in each round.
     """
     heads_wanted, tried = 0, None
     while True:
         degree = links.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
         known = labels.join(degree, "node", "left").select(F.col("node").alias("id"), "component", "size", F.coalesce("links", F.lit(0)).alias("links"))
         named = members.select("id", "bucket").join(known, "id")
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), shares_held("id").alias("held"))
-        members = join_back(named, mixed.filter("low != high").select("bucket", "held"), ["bucket"], "id").checkpoint()
+        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), shares_held("id").alias("held"))
+        members = join_back(named, mixed.filter("low != high").select("bucket", "n", "held"), ["bucket"], "id").checkpoint()
         if members.isEmpty():
             return labels
-        slot = F.pmod(F.xxhash64("id", "bucket", F.lit(heads_wanted)), F.lit(max(1, heads_wanted)))
-        best = F.max_by(F.struct("id", "component", "size", "links"), F.struct("links", F.xxhash64("id", F.lit(heads_wanted))))
-        heads = members.groupBy("bucket", slot.alias("slot")).agg(best.alias("head"), shares_held("id").alias("held"))
-        heads = heads.groupBy("bucket").agg(F.collect_list("head").alias("heads"), F.bit_or("held").alias("held"))
+        slot = F.when(F.col("n") <= heads_wanted, F.col("id")).otherwise(F.pmod(F.xxhash64("id", "bucket"), F.lit(max(1, heads_wanted // 2))))
+        head, order = F.struct("id", "component", "size", "links"), F.struct("links", F.xxhash64("id"))
+        ends = F.array(F.max_by(head, order), F.min_by(head, order)) if heads_wanted else F.array(F.max_by(head, order))
+        heads = members.groupBy("bucket", slot.alias("slot")).agg(F.array_distinct(ends).alias("ends"), shares_held("id").alias("held"))
+        heads = heads.groupBy("bucket").agg(F.flatten(F.collect_list("ends")).alias("heads"), F.bit_or("held").alias("held"))
         met = join_back(members, heads, ["bucket"], "id").checkpoint()
         pairs = met.select("id", "component", "size", F.explode("heads").alias("head")).filter(
             (F.col("component") != F.col("head.component"))
@@ -194,8 +196,9 @@ def _decide_all(members: DataFrame, labels: DataFrame, links: DataFrame, confirm
         pairs = (pairs if tried is None else pairs.join(tried, ["node", "other"], "left_anti")).checkpoint()
         tried = pairs if tried is None else tried.union(pairs)
         found = confirmed(pairs)
-        labels, links = _merged(labels, found), links.union(found)
-        heads_wanted = max(1, 8 * heads_wanted)
+        if not found.isEmpty():
+            labels, links = _merged(labels, found), links.union(found)
+        heads_wanted = 8 * heads_wanted or 64
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
