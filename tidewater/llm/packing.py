@@ -1,9 +1,10 @@
 """Packing of tokenised documents into training sequences of a fixed length.
 
-Documents are tokenised where they lie and cut into pieces.  Every task packs
-its own pieces best-fit, longest first; nearly full sequences are done.  The
-rest travel as whole items, with their pieces, to fewer tasks and are packed
+Documents are tokenised where they lie, cut into pieces and written once.  Every
+task packs the lengths of its own pieces best-fit, longest first; nearly full
+sequences are done.  The rest travel as whole items to fewer tasks and are packed
 again, round by round, until one task holds few enough or a round joins nothing.
+The token ids then join the final places.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_dir, shuffle_partitions
@@ -29,8 +32,12 @@ AT_ONCE, FAN_IN = 100_000, 8
 #: Distinct words whose ids a task remembers, and the longest word it remembers.
 REMEMBERED, LONGEST = 300_000, 64
 
-_PIECE = {"row": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "offset": pa.int64()}
-_BIN = "used long, pieces array<struct<row:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>>"
+#: Token ids that travel to Spark together.
+BATCH_TOKENS = 1 << 20
+
+_PIECE = {"number": pa.int64(), "length": pa.int64(), "offset": pa.int64()}
+_BIN = "used long, pieces array<struct<number:long,length:long,offset:long>>"
+_TOKENS = "row long, piece int, start long, length long, ids array<int>"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -118,20 +125,30 @@ def _in_parts(batch: pa.RecordBatch, rows: int = 2000) -> Iterator[pa.RecordBatc
         yield batch.slice(i, rows)
 
 
+def _token_rows(pieces: list[tuple[int | None, int, int, bytes]]) -> pa.RecordBatch:
+    rows, numbers, starts, parts = zip(*pieces)
+    lengths = np.array([len(p) // 4 for p in parts], np.int64)
+    bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(parts), np.int32))
+    columns = [pa.array(rows, pa.int64()), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths), ids]
+    return pa.RecordBatch.from_arrays(columns, ["row", "piece", "start", "length", "ids"])
+
+
 def _tokenised(batches: Iterator[pa.RecordBatch], definition: str, room: int, end: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    ids_of, items, stop = WordIds(definition), [], end.to_bytes(4, "little")
+    ids_of, pieces, held, stop = WordIds(definition), [], 0, end.to_bytes(4, "little")
     for batch in batches:
         for row, text in zip(batch["row"].to_pylist(), batch["text"]):
             ids = ids_of(text.as_py() or "") + stop
             for piece, at in enumerate(range(0, len(ids), 4 * room)):
                 part = ids[at : at + 4 * room]
-                size = len(part) // 4
-                items.append((size, [{"row": row, "piece": piece, "start": at // 4, "length": size, "ids_crc32": zlib.crc32(part)}]))
-            if len(items) >= AT_ONCE:
-                yield from _in_parts(_packed(items, room))
-                items = []
-    yield from _in_parts(_packed(items, room))
+                pieces.append((row, piece, at // 4, part))
+                held += len(part) // 4
+                if held >= BATCH_TOKENS:
+                    yield _token_rows(pieces)
+                    pieces, held = [], 0
+    if pieces:
+        yield _token_rows(pieces)
 
 
 def _repacked(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[pa.RecordBatch]:
@@ -153,18 +170,22 @@ def pack(
     """Pack every text, followed by the token ``end``, into sequences of at most ``room`` tokens.
 
     Returns one row per piece: ``row`` (the value of that column), ``piece``
-    from 0, ``start`` (the text's ids before it), ``length``, ``ids_crc32`` of
-    its packed ids, ``sequence_id`` and ``offset`` (its place in the sequence).
+    from 0, ``start`` (the text's ids before it), ``length``, its token
+    ``ids``, ``offset`` (its place in the sequence) and ``sequence_id``.
     Only texts of more than ``room`` tokens are cut.  A null text counts as
     empty and still takes its end token; rows with equal or null ``row`` are
     packed one by one, and further columns are ignored.  ``tokenizer`` is a
     file's path, by default in ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
+    written = f"{checkpoint_dir(spark)}/tokens-{uuid4().hex}"
     definition = spark.sparkContext.broadcast(tokenizer_json(tokenizer))
     given = docs.select(F.col(row).cast("long").alias("row"), F.col(text).alias("text"))
-    bins = given.mapInArrow(lambda b: _tokenised(b, definition.value, room, end), _BIN).checkpoint()
+    tokens = given.mapInArrow(lambda b: _tokenised(b, definition.value, room, end), _TOKENS)
+    tokens.withColumn("number", F.monotonically_increasing_id()).write.parquet(written)
+    tokens = spark.read.parquet(written)
+    single = F.array(F.struct("number", "length", F.lit(0).cast("long").alias("offset"))).alias("pieces")
+    bins = tokens.select(F.col("length").alias("used"), single).mapInArrow(lambda b: _repacked(b, room), _BIN).checkpoint()
     tasks, done = shuffle_partitions(spark), []
     loose = F.col("used") < room - SLACK
     count = bins.filter(loose).count()
@@ -179,4 +200,14 @@ def pack(
     for full in done:
         bins = bins.union(full)
     numbered = bins.withColumn("sequence_id", F.monotonically_increasing_id())
-    return numbered.select("sequence_id", F.explode("pieces").alias("p")).select("p.*", "sequence_id")
+    places = numbered.select("sequence_id", F.explode("pieces").alias("p")).select("p.number", "p.offset", "sequence_id")
+    return tokens.join(places, "number").drop("number")
+
+
+def _crc32(ids: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(np.asarray(x.values, "<u4").tobytes()) for x in ids], pa.int64())
+
+
+def ids_crc32(ids: Column) -> Column:
+    """The CRC-32 of token ids packed as 32-bit little-endian numbers."""
+    return F.arrow_udf(_crc32, "long")(ids)

@@ -54,7 +54,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens."""
-    return packing.pack(_table(spark, folder, "documents")).withColumnRenamed("row", "doc_id")
+    pieces = packing.pack(_table(spark, folder, "documents"))
+    return pieces.select(F.col("row").alias("doc_id"), "piece", "start", "length", packing.ids_crc32(F.col("ids")).alias("ids_crc32"), "offset", "sequence_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
