@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import MULTIPLIER, PUNCTUATION, U64, mix, row_slices, text_key, words_of
 from tidewater.session import checkpoint_dir
 
-#: Each mask reads the words marked 1: eight of twelve, or the whole of a very short item.
-MASKS = ("110110110110", "101101101101", "111100001111")
-SHORT_MASK = "11111"
+#: Each mask reads the words marked 1.  Together they hit every overlap that the shares below
+#: allow: those of the first line if it has eight equal words or more, those of the second if three.
+MASKS = ("1101111", "11110011", "110101011", "111111", "111001011")
+SHORT_MASKS = ("111", "1101")
+#: Words of the shortest item that can be found, and of the shortest whose overlaps have eight equal words.
+LEAST_WORDS, LONG_WORDS = 5, 15
 #: The share of equal words in an overlap, and the share of an item that must be covered.
 IDENTITY, COVERAGE = 0.8, 0.5
 #: Bits of the filter; it is broadcast, so 2 MB whatever the benchmark's size.
@@ -49,12 +52,12 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in row_slices([batch["text"]]):
             part = batch.slice(a, b - a)
             words = words_of(part["text"], PUNCTUATION)
-            for mask in (*MASKS, SHORT_MASK):
+            for mask in (*MASKS, *SHORT_MASKS):
                 found, at = seeds(words.hashes, words.rows, mask)
                 row = words.rows[at]
-                if mask == SHORT_MASK:  # for items that no longer mask fits
-                    short = np.diff(words.bounds)[row] < len(MASKS[0])
-                    found, at, row = found[short], at[short], row[short]
+                length = np.diff(words.bounds)[row]
+                meant = length >= LONG_WORDS if mask in MASKS else (length >= LEAST_WORDS) & (length < LONG_WORDS)
+                found, at, row = found[meant], at[meant], row[meant]
                 place = pa.array((at - words.bounds[row]).astype(np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), part["item"].take(pa.array(row)), place], ["seed", "item", "place"])
 
@@ -81,7 +84,7 @@ def _hits(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.R
             part = batch.slice(a, b - a)
             words = words_of(part["text"], PUNCTUATION)
             rows, values, places = [], [], []
-            for mask in (*MASKS, SHORT_MASK):
+            for mask in (*MASKS, *SHORT_MASKS):
                 found, at = seeds(words.hashes, words.rows, mask)
                 for probe in range(PROBES):
                     bit = filter_bit(found, probe)
