@@ -16,7 +16,12 @@ from tidewater.session import checkpoint_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised, and set ``lang`` to the one found."""
+    """Drop documents in which no language is recognised, and set ``lang`` to the one found.
+
+    If no document names its language there is nothing to learn from, and only texts without letters are dropped.
+    """
+    if docs.select("lang", "text").dropna().isEmpty():
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, language.learn(docs))
     return found.filter(F.col("language.lang") != language.UNKNOWN).withColumn("lang", F.col("language.lang")).select(docs.columns)
 
