@@ -25,9 +25,9 @@ _PATTERNS = {
     "assign": re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
-    "login": re.compile(r"""(?ai:\b(?:username|user|login|account|client_id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,64}"""),
-    "opaque": re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{20,88}={0,2}(?![A-Za-z0-9+/=])"),
-    "endpoint": re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.:@-]{4,253}"),
+    "login": re.compile(r"""(?ai:\b(?:username|user|login|account|client_id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}"""),
+    "opaque": re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{20,}={0,2}(?![A-Za-z0-9+/=])"),
+    "endpoint": re.compile(r"\b[a-z][a-z0-9+]+://[A-Za-z0-9.:@-]{4,}"),
 }
 #: Which parts make each weak part credible.
 PARTNERS = {
