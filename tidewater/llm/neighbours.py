@@ -193,14 +193,14 @@ def _search(batches: Iterator[pa.RecordBatch], count: int, width: int) -> Iterat
                 (nodes := np.frombuffer(layer["nodes"], np.int32), np.frombuffer(layer["links"], np.int32).reshape(len(nodes), -1))
                 for layer in row["layers"].as_py()
             ]
-            found = search_layers(x.astype(np.float32), layers, unit.astype(np.float32), width)[:, : count + 1]
-            scores = np.einsum("qkd,qd->qk", vectors[found], wanted)
-            scores /= np.linalg.norm(vectors, axis=1)[found] * np.linalg.norm(wanted, axis=1)[:, None]
-            members = row["members"].as_py()
-            hits = [
-                (q, m, s) for q, nodes, near in zip(ids.tolist(), found.tolist(), scores.tolist())
-                for node, s in zip(nodes, near) if node >= 0 for m in members[node] if m != q
-            ]
+            found = search_layers(x.astype(np.float32), layers, unit.astype(np.float32), width)
+            lengths, members, hits = np.linalg.norm(vectors, axis=1), row["members"].as_py(), []
+            for q, nodes, one in zip(ids.tolist(), found, wanted):
+                nodes = nodes[nodes >= 0]
+                scores = vectors[nodes] @ one / (lengths[nodes] * np.linalg.norm(one))
+                last = np.sort(scores)[-min(len(scores), count + 1)]  # each node has an id that is not the query's, but for one
+                near = [(-s, m) for node, s in zip(nodes.tolist(), scores.tolist()) if s >= last for m in members[node] if m != q]
+                hits += [(q, m, -s) for s, m in sorted(near)[:count]]
             columns = zip(*hits) if hits else [[]] * 3
             kinds = (pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["query_id", "vec_id", "score"])
