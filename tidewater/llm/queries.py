@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import contamination, credentials, language, licences, near_copies, neighbours, packing, passages, personal_data
+from tidewater.llm import contamination, credentials, language, licences, near_copies, neighbours, packing, passages, personal_data, set_join
 from tidewater.llm.shares import join_back, shares_held
 
 
@@ -90,3 +90,9 @@ def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = language.identify(docs.select("doc_id", "text"), language.learn(docs.filter(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the size of its set of three-word runs, and the smallest ``doc_id`` that links of 90 percent overlap lead to."""
+    found = set_join.similar_sets(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.col("set_size").alias("n_shingles"), F.col("component").alias("component_id"))
