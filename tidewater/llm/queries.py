@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import contamination, credentials, language, licences, near_copies, neighbours, packing, passages, personal_data, set_join
+from tidewater.llm import contamination, credentials, language, licences, near_copies, neighbours, packing, passages, personal_data, set_join, vector_codes, whitening
 from tidewater.llm.shares import join_back, shares_held
 
 
@@ -96,3 +96,20 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the size of its set of three-word runs, and the smallest ``doc_id`` that links of 90 percent overlap lead to."""
     found = set_join.similar_sets(_table(spark, folder, "documents"))
     return found.select("doc_id", F.col("set_size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, its error and that of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.encode(_table(spark, folder, "embeddings"))
+    found = vector_codes.with_label_error(coded)
+    return found.select(
+        F.col("vec").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector, one row each."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    each = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("position", "values"))
+    return each.select(
+        F.col("vec").alias("vec_id"), (F.col("position") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "values.whitened", "values.explained", "identity_error")

@@ -241,5 +241,5 @@ def similar_sets(docs: DataFrame, ident: str = "doc_id", text: str = "text", siz
     joined = components(links.union(confirmed(pairs.distinct())).union(in_blocks), "node", "other")
 
     found = sets.select(*_KEYS, "node", "held").join(joined, "node", "left").select(*_KEYS, "held", F.coalesce("component", "node").alias("component"))
-    some = join_back(listed.filter("size > 0"), found, _KEYS, "row").union(listed.filter("size = 0").withColumn("component", F.col("node")))
+    some = join_back(listed.filter("size > 0"), found, _KEYS, "row").unionByName(listed.filter("size = 0").withColumn("component", F.col("node")))
     return some.select(F.col("node").alias(ident), F.col("size").alias("set_size"), "component")
