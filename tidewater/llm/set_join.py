@@ -32,8 +32,6 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 #: Segments with fewer n-grams are costly to look up.
 CHEAP_ITEMS = 2
-#: Texts of a candidate group that are compared pair by pair; larger groups are compared block by block.
-PAIRED = 8
 #: Characters of text on either side of a block, where every text counts for some more.
 BLOCK_CHARS, TEXT_CHARS = 1 << 20, 512
 
@@ -50,7 +48,7 @@ def band_limits(percent: int, most: int = 1 << 40) -> np.ndarray:
     """The smallest set size of each band; similar sets lie in one band or in neighbouring ones."""
     limits = [1]
     while limits[-1] <= most:
-        limits.append(max(limits[-1] + 1, int(limits[-1] * 112.5 / percent)))
+        limits.append(max(limits[-1] + 1, int(limits[-1] * 121.5 / percent)))
     return np.array(limits)
 
 
@@ -173,27 +171,31 @@ def _linked_in_block(block: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"node": names[linked], "other": names[root][linked]})
 
 
-def _apart(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of candidate groups that are not all in one component yet, with their group's extent."""
-    named = buckets.join(labels, "node").withColumn("row", F.xxhash64("node"))
-    parts = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"), F.sum(F.shiftright(F.xxhash64("node"), 24)).alias("mark"), shares_held("row").alias("held"))
-    groups = parts.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.sum("chars").alias("all_chars"), F.bit_or("held").alias("held"),
-        F.max_by("component", F.struct("chars", "component")).alias("main"), F.max("chars").alias("main_chars"), F.sum("mark").alias("mark"),
-    )
-    # Groups with the same members need one look.
-    groups = groups.filter("parts > 1").dropDuplicates(["n", "mark"]).drop("mark")
-    return join_back(named, groups, ["bucket"], "row").checkpoint()
+def _undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts that share a segment with one of another component, by the ``group`` that such segments join them to, and the group's extent.
+
+    A text is in one group however many segments it shares, so it travels once.
+    """
+    named = buckets.join(labels.select("node", "component"), "node")
+    mixed = named.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first"), shares_held("node").alias("held"))
+    apart = join_back(named, mixed.filter("low != high").select("bucket", "first", "held"), ["bucket"], "node")
+    members = components(apart, "node", "first").withColumnRenamed("component", "group").join(labels, "node").checkpoint()
+    parts = members.groupBy("group", "component").agg(F.sum("chars").alias("chars"), shares_held("node").alias("held"))
+    groups = parts.groupBy("group").agg(
+        F.sum("chars").alias("all_chars"), F.max_by("component", F.struct("chars", "component")).alias("main"),
+        (F.sum("chars") - F.max("chars")).alias("rest_chars"), F.bit_or("held").alias("held"))
+    return join_back(members, groups, ["group"], "node")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Deal large groups to blocks in which every member outside the largest component meets every other member."""
+    """Deal groups to blocks in which every member outside the largest component meets every other member."""
     rest, whole = (F.ceil(F.col(c) / BLOCK_CHARS) for c in ("rest_chars", "all_chars"))
-    members = members.withColumn("rest_chars", F.col("all_chars") - F.col("main_chars"))
     every = [F.explode(F.sequence(F.lit(0).cast("long"), n - 1)) for n in (rest, whole)]
+    place = F.xxhash64("node")
     left = members.filter("component != main").select(
-        "bucket", "node", F.lit(True).alias("left"), F.pmod("row", rest).alias("across"), every[1].alias("down"))
-    right = members.select("bucket", "node", F.lit(False).alias("left"), every[0].alias("across"), F.pmod("row", whole).alias("down"))
+        "group", "node", F.lit(True).alias("left"), F.pmod(place, rest).alias("across"), every[1].alias("down"))
+    right = members.select("group", "node", F.lit(False).alias("left"), every[0].alias("across"), F.pmod(place, whole).alias("down"))
     return left.union(right)
 
 
@@ -214,31 +216,30 @@ def similar_sets(docs: DataFrame, ident: str = "doc_id", text: str = "text", siz
     listed = texts.mapInArrow(lambda b: _listed(b, size, percent), "node long, key_a long, key_b long, size long, segments array<long>")
     listed = listed.withColumn("row", F.xxhash64("node")).checkpoint()
     sets = listed.filter("size > 0").groupBy(*_KEYS).agg(
-        F.min("node").alias("node"), F.first("segments").alias("segments"), shares_held("row").alias("held")).checkpoint()
-    rows = sets.select("node", F.xxhash64("node").alias("row"), F.explode("segments").alias("bucket")).filter("node is not null")
-    # One head for all groups that it is in, so that the members of a large group meet few of them.
-    heads = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("node", "row").alias("head"), shares_held("row").alias("held"))
-    buckets = join_back(rows, heads.filter("n > 1").drop("n"), ["bucket"], "row").select("bucket", "node", "head").checkpoint()
+        F.min("node").alias("node"), F.first("segments").alias("segments"), shares_held("row").alias("held"))
+    # Most segments occur once, so rows stay narrow until those are gone.
+    rows = sets.filter("node is not null").select("node", F.explode("segments").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), shares_held("node").alias("held")).filter("n > 1")
+    buckets = join_back(rows, shared.drop("n"), ["bucket"], "node").checkpoint()
 
-    whole = texts.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+    whole = texts.join(buckets.select("node").distinct(), "node").dropDuplicates(["node"]).persist()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         other = whole.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
         both = pairs.join(other, "other").join(whole, "node")
         return both.mapInArrow(lambda b: _confirm(b, size, percent), "node long, other long").checkpoint()
 
-    met = buckets.filter("node != head").groupBy("node", "head").agg(F.count(F.lit(1)).alias("times"))
+    # One head for all groups that it is in, so that the members of a large group meet few of them.
+    heads = buckets.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("head"), shares_held("node").alias("held"))
+    met = join_back(buckets, heads, ["bucket"], "node").filter("node != head").groupBy("node", "head").agg(F.count(F.lit(1)).alias("times"))
     links = confirmed(met.groupBy("node").agg(F.max_by("head", F.struct("times", "head")).alias("other")))
     labels = whole.select("node", (F.length("text") + TEXT_CHARS).alias("chars")).join(components(links, "node", "other"), "node", "left")
     labels = labels.withColumn("component", F.coalesce("component", "node"))
 
-    members = _apart(buckets.select("bucket", "node"), labels)
-    few = members.filter(F.col("n") <= PAIRED).groupBy("bucket").agg(F.collect_list(F.struct("node", "component")).alias("members"))
-    pairs = few.select(F.explode("members").alias("a"), "members").select("a", F.explode("members").alias("b"))
-    pairs = pairs.filter("a.node < b.node and a.component != b.component").select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
-    blocks = _blocks(members.filter(F.col("n") > PAIRED)).join(whole, "node").groupBy("bucket", "across", "down")
+    blocks = _blocks(_undecided(buckets, labels)).join(whole, "node").groupBy("group", "across", "down")
     in_blocks = blocks.applyInArrow(lambda t: _linked_in_block(t, size, percent), "node long, other long")
-    joined = components(links.union(confirmed(pairs.distinct())).union(in_blocks), "node", "other")
+    joined = components(links.union(in_blocks), "node", "other")
+    whole.unpersist()
 
     found = sets.select(*_KEYS, "node", "held").join(joined, "node", "left").select(*_KEYS, "held", F.coalesce("component", "node").alias("component"))
     some = join_back(listed.filter("size > 0"), found, _KEYS, "row").unionByName(listed.filter("size = 0").withColumn("component", F.col("node")))
