@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.labels import class_key
 from tidewater.operators import profiling
-from tidewater.plans import cleaning, indicators, pipeline, queries, quartiles, reports, warehouse
+from tidewater.plans import cleaning, deliveries, indicators, pipeline, queries, quartiles, reports, warehouse
 from tidewater.plans.star import DerivedStar
 from tidewater.session import checkpoint_dir
 from tidewater.sources.csv import export_csv, read_export
@@ -377,3 +377,15 @@ def sample_corrections(spark, data_dir):
     row = F.struct(*samples.columns)
     latest = F.max_by(row, F.struct("received_at", F.xxhash64(*samples.columns)))
     return samples.groupBy("sample_id", "global_id").agg(latest.alias("row")).select("row.*")
+
+
+def incremental_refresh(spark, data_dir, cutoff="2022-01-01 00:00:00", warehouse_dir=None):
+    """Publish the samples received before ``cutoff`` (UTC), add the later ones, and count each table's rows after either load."""
+    target = warehouse_dir or _work_dir(spark, "warehouse")
+    samples = read_input(spark, data_dir, "plastic_samples")
+    instant = F.to_timestamp(F.lit(f"{cutoff}+00:00"))
+    early, late = (cleaning.clean_samples(samples.filter(some), rules(spark, data_dir)) for some in (F.col("received_at") < instant, F.col("received_at") >= instant))
+    first = deliveries.start_warehouse(early, cleaned_species(spark, data_dir), target, f"before {cutoff}")
+    second = deliveries.add_delivery(late, target, f"from {cutoff}")
+    before, after = (warehouse.stored_counts(spark, target, v).withColumnRenamed("n_rows", n) for v, n in ((first, "n_before"), (second, "n_after")))
+    return before.join(after, "table_name")

@@ -179,6 +179,26 @@ def align_on_location(samples: DataFrame, species: DataFrame) -> DataFrame:
     return matched.unionByName(sample_only).unionByName(species_only)
 
 
+def species_rows(places: DataFrame, species: DataFrame, locations: DataFrame) -> DataFrame:
+    """``location_id, species_count`` for every row of the coordinate match of samples and species records.
+
+    ``places`` holds the number of samples per coordinate pair, so the match
+    joins distinct pairs only; the copies a pair needs are then produced by a
+    balanced fan-out, above which nothing is joined: a busy site never
+    becomes one skewed join task.
+    """
+    counts = places.join(locations, ["latitude", "longitude"], "left")
+    p = species.select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "species_count")
+    on = F.col("latitude").eqNullSafe(F.col("_lat")) & F.col("longitude").eqNullSafe(F.col("_lon"))
+    matched = counts.join(p, on, "inner").select("location_id", "species_count", "n_samples")
+    sample_only = counts.join(p, on, "left_anti").select(
+        "location_id", F.lit(None).cast("int").alias("species_count"), "n_samples")
+    species_only = p.join(counts, on, "left_anti").select(
+        F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"), "species_count").join(locations, ["latitude", "longitude"], "left")
+    rows = replicate(matched.unionByName(sample_only), "n_samples").select("location_id", "species_count")
+    return rows.unionByName(species_only.select("location_id", "species_count"))
+
+
 class DerivedStar(Star):
     """The star built lazily from cleaned samples and species records.
 
@@ -252,23 +272,9 @@ class DerivedStar(Star):
         return df.select(*columns)
 
     def fact_species(self) -> DataFrame:
-        """One row per row of the coordinate match, with location id and count.
-
-        Samples are first counted per coordinate pair, so the match joins
-        distinct pairs only; the m copies a pair needs are then produced by a
-        balanced fan-out, above which nothing is joined: a busy site never
-        becomes one skewed join task.
-        """
-        counts = self._with_location(self.samples.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("_m")))
-        p = self.species.select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "species_count")
-        on = F.col("latitude").eqNullSafe(F.col("_lat")) & F.col("longitude").eqNullSafe(F.col("_lon"))
-        matched = counts.join(p, on, "inner").select("location_id", "species_count", "_m")
-        sample_only = counts.join(p, on, "left_anti").select(
-            "location_id", F.lit(None).cast("int").alias("species_count"), "_m")
-        species_only = self._with_location(p.join(counts, on, "left_anti").select(
-            F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"), "species_count"))
-        rows = replicate(matched.unionByName(sample_only), "_m").select("location_id", "species_count")
-        rows = rows.unionByName(species_only.select("location_id", "species_count"))
+        """One row per row of the coordinate match, with location id and count."""
+        places = self.samples.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n_samples"))
+        rows = species_rows(places, self.species, self.table("dim_location"))
         return rows.select(F.monotonically_increasing_id().alias("species_id"), "location_id", "species_count")
 
 

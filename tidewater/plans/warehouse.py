@@ -93,8 +93,8 @@ def new_version() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def stage(star: Star, folder: str) -> StoredStar:
-    """Write the eleven tables under ``folder``, dimensions first, and return the stored star.
+def stage(star: Star, folder: str, names: list[str] = DIMENSIONS + FACTS) -> StoredStar:
+    """Write the tables ``names`` (all eleven by default) under ``folder``, dimensions first, and return the stored star.
 
     Cleaned records are stored first, so cleaning runs once however many tables
     need it, and facts look their keys up in the stored dimensions.
@@ -102,7 +102,7 @@ def stage(star: Star, folder: str) -> StoredStar:
     spark = star.table("dim_ocean").sparkSession
     if isinstance(star, DerivedStar):
         star = star.staged(f"{folder}/cleaned")
-    for name in DIMENSIONS + FACTS:
+    for name in names:
         _write_table(star.table(name), name, f"{folder}/{name}")
         if name in DIMENSIONS and isinstance(star, DerivedStar):
             star.use_dimension(name, spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}"))
@@ -117,8 +117,8 @@ def _write_table(df: DataFrame, name: str, path: str) -> None:
     df.write.parquet(path)
 
 
-def appended(old: Star, new: Star) -> FrameStar:
-    """``old`` with the facts of ``new`` added.
+def appended(old: Star, new: Star, facts: list[str] = FACTS) -> FrameStar:
+    """The dimensions of ``old`` and ``new`` together, and the tables ``facts`` of ``old`` with those of ``new`` added.
 
     Dimension members that ``old`` knows keep their ids; others get ids after
     its largest.  The ids of added facts continue after those of ``old``.
@@ -135,13 +135,13 @@ def appended(old: Star, new: Star) -> FrameStar:
             F.col(ident).alias("_new"), F.coalesce("_old", F.col(ident) + last).cast("int").alias(ident), F.col("_old").isNull().alias("_added"), *natural)
         frames[name] = known.unionByName(ids.filter("_added").select(ident, *natural))
         renumbered[ident] = ids.select(F.col("_new"), F.col(ident).alias("_id"))
-    for name in FACTS:
+    for name in facts:
         columns = [f.name for f in SCHEMAS[name].fields]
         last = old.table(name).agg(F.coalesce(F.max(columns[0]), F.lit(-1))).first()[0]
-        facts = new.table(name).withColumn(columns[0], F.col(columns[0]) + last + 1)
+        added = new.table(name).withColumn(columns[0], F.col(columns[0]) + last + 1)
         for ident in (c for c in columns if c in renumbered):
-            facts = facts.join(renumbered[ident], F.col(ident) == F.col("_new"), "left").withColumn(ident, F.col("_id")).drop("_new", "_id")
-        frames[name] = old.table(name).unionByName(facts.select(columns))
+            added = added.join(renumbered[ident], F.col(ident) == F.col("_new"), "left").withColumn(ident, F.col("_id")).drop("_new", "_id")
+        frames[name] = old.table(name).unionByName(added.select(columns))
     return FrameStar(frames)
 
 
@@ -159,17 +159,29 @@ def write_star(star: Star, warehouse: str, mode: str = "overwrite", version: str
     """
     spark = star.table("dim_ocean").sparkSession
     version = version or new_version()
-    staging = f"{checkpoint_dir(spark).rstrip('/')}/tidewater/staging/{version}"
+    staging = staging_folder(spark, version)
     staged = stage(star, f"{staging}/new")
     current = current_version(spark, warehouse) if mode == "append" else None
     if current:
         staged = stage(appended(read_star(spark, warehouse, current), staged), f"{staging}/all")
+    publish(staged, warehouse, version)
+    return version
+
+
+def staging_folder(spark: SparkSession, version: str) -> str:
+    """Where the tables of ``version`` are built before they are published."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/tidewater/staging/{version}"
+
+
+def publish(staged: StoredStar, warehouse: str, version: str, notes: dict[str, DataFrame] | None = None) -> None:
+    """Check stored tables and copy them to ``version`` of the warehouse, with further tables ``notes``; the manifest comes last."""
     validate(staged)
     root = f"{warehouse.rstrip('/')}/v={version}"
     for name in DIMENSIONS + FACTS:
         _write_table(staged.table(name), name, f"{root}/{name}")
-    table_counts(StoredStar(spark, root)).coalesce(1).write.parquet(f"{root}/{MANIFEST}")
-    return version
+    for name, table in (notes or {}).items():
+        table.write.parquet(f"{root}/{name}")
+    table_counts(StoredStar(staged.spark, root)).coalesce(1).write.parquet(f"{root}/{MANIFEST}")
 
 
 def current_version(spark: SparkSession, warehouse: str) -> str | None:
