@@ -24,6 +24,10 @@ MAX_RULES = 10_000
 
 ALIASED_COLUMNS = ("region", "sampling_method", "unit", "concentration_class_range")
 
+# How text columns with numbers and dates are read, once missing-value tokens are NULL.
+SAMPLE_PARSERS = {"sample_date": parse_date, "water_sample_depth": parse_decimal}
+SPECIES_PARSERS = {"species_count": parse_integral}
+
 CLEAN_SAMPLE_COLUMNS = [
     "sample_id", "latitude", "longitude", "ocean", "region", "marine_setting", "sampling_method",
     "water_sample_depth", "unit", "concentration_class_range", "concentration_class_text",
@@ -90,13 +94,13 @@ def clean_samples(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         blank_to_null(null_missing("region"), BLANK_LABELS).alias("region"),
         strip(null_missing("marine_setting")).alias("marine_setting"),
         title_case(strip(null_missing("sampling_method"))).alias("sampling_method"),
-        parse_decimal(null_missing("water_sample_depth")).alias("water_sample_depth"),
+        SAMPLE_PARSERS["water_sample_depth"](null_missing("water_sample_depth")).alias("water_sample_depth"),
         null_missing("unit").alias("unit"),
         null_missing("concentration_class_range").alias("concentration_class_range"),
         title_case(null_missing("concentration_class_text")).alias("concentration_class_text"),
         "measurement",
         strip(null_missing("organization")).alias("organization"),
-        parse_date(null_missing("sample_date")).alias("full_date"),
+        SAMPLE_PARSERS["sample_date"](null_missing("sample_date")).alias("full_date"),
     )
     for column in ALIASED_COLUMNS:
         s = _rewrite(s, column, rules)
@@ -110,5 +114,5 @@ def clean_species(raw: DataFrame) -> DataFrame:
         "record_id",
         "latitude",
         "longitude",
-        parse_integral(null_missing(F.col("species_count").cast("string"))).alias("species_count"),
+        SPECIES_PARSERS["species_count"](null_missing(F.col("species_count").cast("string"))).alias("species_count"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.profiling import exact_quartiles
+from tidewater.functions.coordinates import cell_centre, on_map
 from tidewater.functions.text import blank_to_null, null_missing
 from tidewater.operators.labels import class_key, display_key
 from tidewater.plans.star import Star
@@ -37,6 +38,20 @@ def biodiversity_pollution_correlation(star: Star) -> DataFrame:
     )
 
 
+def richness_and_pollution_by_cell(samples: DataFrame, species: DataFrame) -> DataFrame:
+    """Mean measurement per half-degree cell and unit beside the cell's mean species count, from cleaned records.
+
+    Samples seldom lie exactly on the species grid, so both are brought to cells
+    first.  Only cells with both kinds of records are kept.  Species are averaged
+    before the join, so the number of samples gives none of them more weight.
+    """
+    cell = [c.alias(n) for c, n in zip(cell_centre(), ("cell_latitude", "cell_longitude"))]
+    pollution = on_map(samples).groupBy(*cell, "unit").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.avg("measurement").alias("avg_microplastics"))
+    richness = on_map(species).groupBy(*cell).agg(F.avg("species_count").alias("avg_species_count"))
+    return pollution.join(richness, ["cell_latitude", "cell_longitude"])
+
+
 def country_totals(raw_samples: DataFrame) -> DataFrame:
     """Per country (stripped, blanks as NULL, grouped ignoring case and accents).
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.labels import class_key
 from tidewater.operators import profiling
-from tidewater.plans import cleaning, deliveries, indicators, pipeline, queries, quartiles, reports, warehouse
+from tidewater.plans import cleaning, deliveries, indicators, pipeline, queries, quartiles, reports, review, warehouse
 from tidewater.plans.star import DerivedStar
 from tidewater.session import checkpoint_dir
 from tidewater.sources.csv import export_csv, read_export
-from tidewater.sources.tables import read_input
+from tidewater.sources.tables import read_declared, read_input
 
 
 def rules(spark: SparkSession, data_dir: str) -> cleaning.CleaningRules:
@@ -234,7 +234,7 @@ def etl_full_refresh(spark, data_dir, warehouse_dir=None, export_dir=None):
     """The whole batch job from the delivered tables to the published warehouse and CSV files."""
     root = _work_dir(spark, "refresh")
     return pipeline.etl_full_refresh(
-        spark, read_input(spark, data_dir, "plastic_samples"), read_input(spark, data_dir, "species_richness"),
+        spark, read_declared(spark, data_dir, "plastic_samples"), read_declared(spark, data_dir, "species_richness"),
         rules(spark, data_dir), warehouse_dir or f"{root}/warehouse", export_dir or f"{root}/exports")
 
 
@@ -389,3 +389,28 @@ def incremental_refresh(spark, data_dir, cutoff="2022-01-01 00:00:00", warehouse
     second = deliveries.add_delivery(late, target, f"from {cutoff}")
     before, after = (warehouse.stored_counts(spark, target, v).withColumnRenamed("n_rows", n) for v, n in ((first, "n_before"), (second, "n_after")))
     return before.join(after, "table_name")
+
+
+# review of the cleaning rules ---------------------------------------------------
+
+def unreadable_values(spark, data_dir):
+    """Delivered dates, depths and species counts that cleaning turns into NULL."""
+    return review.unreadable_values(*(read_input(spark, data_dir, t) for t in RAW_TABLES))
+
+
+def alias_candidates(spark, data_dir):
+    """Regions, methods and units that still occur in several spellings."""
+    return review.alias_candidates(cleaned_samples(spark, data_dir))
+
+
+def richness_and_pollution_by_cell(spark, data_dir):
+    """Species richness beside microplastics per half-degree cell and unit."""
+    return indicators.richness_and_pollution_by_cell(cleaned_samples(spark, data_dir), cleaned_species(spark, data_dir))
+
+
+def query_warehouse_sql(spark, data_dir, statement=warehouse.SAMPLES_BY_YEAR, start_date=None, end_date=None, warehouse_dir=None):
+    """Run a SQL statement over the published warehouse; without one, publish it first."""
+    target = warehouse_dir or _work_dir(spark, "warehouse")
+    if warehouse.current_version(spark, target) is None:
+        warehouse.write_star(star(spark, data_dir), target)
+    return warehouse.query_sql(spark, target, statement, start_date, end_date)

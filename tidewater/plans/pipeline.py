@@ -12,7 +12,7 @@ from tidewater.plans import queries, quartiles, reports
 from tidewater.plans.cleaning import CleaningRules, clean_samples, clean_species
 from tidewater.plans.star import TABLES, DerivedStar, Star
 from tidewater.plans.warehouse import read_star, write_star
-from tidewater.sources.csv import export_csv, read_export
+from tidewater.sources.csv import export_csv, read_export, read_raw_samples, read_raw_species
 
 CRITICAL_ZONES_FILE = "critical_zones_high"
 CONCENTRATION_FILE = "conc_matrix"
@@ -141,14 +141,33 @@ def etl_full_refresh(spark: SparkSession, raw_samples: DataFrame, raw_species: D
     tables and rewrites the same two files.  Returns one row per delivered
     output: ``(output_name, kind, n_rows)``.
     """
+    outputs = refresh(spark, raw_samples, raw_species, rules, warehouse, export_dir)
+    return outputs.filter("kind != 'report'").select("output_name", "kind", "n_rows")
+
+
+def refresh(spark: SparkSession, raw_samples: DataFrame, raw_species: DataFrame, rules: CleaningRules,
+            warehouse: str, export_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """As ``etl_full_refresh``, with reports for one window; returns ``(kind, output_name, n_rows)`` for tables, reports and files."""
     star = DerivedStar(clean_samples(raw_samples, rules), clean_species(raw_species))
     version = write_star(star, warehouse)
     stored = read_star(spark, warehouse, version)
-    run_reports(stored, export_dir=export_dir)
+    _, report_counts = run_reports(stored, start_date, end_date, export_dir)
     paths = {name: f"{export_dir.rstrip('/')}/{name}" for name in (CRITICAL_ZONES_FILE, CONCENTRATION_FILE)}
     tables = _counts({name: stored.table(name) for name in TABLES}, "output_name").withColumn("kind", F.lit("table"))
     files = _counts({
         CRITICAL_ZONES_FILE: read_export(spark, paths[CRITICAL_ZONES_FILE], CRITICAL_ZONES_SCHEMA),
         CONCENTRATION_FILE: read_export(spark, paths[CONCENTRATION_FILE], CONCENTRATION_SCHEMA),
     }, "output_name").withColumn("kind", F.lit("csv"))
-    return tables.unionByName(files).select("output_name", "kind", "n_rows")
+    delivered = report_counts.select(F.lit("report").alias("kind"), F.col("result_name").alias("output_name"), "n_rows")
+    return delivered.unionByName(tables).unionByName(files)
+
+
+def refresh_from_csv(spark: SparkSession, samples_csv: str, species_csv: str, rules: CleaningRules,
+                     warehouse: str, export_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """One call from the two delivered CSV files to the published warehouse, all reports and both exports.
+
+    Columns are bound by their header and read with declared types.  The files are
+    read once: the refresh stores cleaned records before it builds any table.
+    """
+    return refresh(spark, read_raw_samples(spark, samples_csv), read_raw_species(spark, species_csv), rules,
+                   warehouse, export_dir, start_date, end_date)

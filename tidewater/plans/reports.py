@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.coordinates import on_map
 from tidewater.operators.labels import class_key
 from tidewater.plans.star import Star
 from tidewater.rules import CLASS_TEXT_COLUMNS, CLASS_TEXT_ORDER, DEPTH_BANDS_EN_DASH, MONTH_NAMES, UNKNOWN_BAND
@@ -59,27 +60,36 @@ def top_organizations(organization_activity: DataFrame, top: int = 12) -> DataFr
     return kept.limit(top).orderBy(F.asc("n_samples"))
 
 
+def _most_used(methods: DataFrame, top: int) -> DataFrame:
+    """The ``top`` methods by their samples over all rows; at most ``top`` rows."""
+    totals = (methods.where(F.col("sampling_method").isNotNull())
+              .groupBy("sampling_method").agg(F.sum("n_samples").alias("_total")))
+    return totals.orderBy(F.desc("_total"), F.asc(class_key(F.col("sampling_method")))).limit(top).select("sampling_method")
+
+
+def _dense(rows: DataFrame, frame: DataFrame, keys: list[str]) -> DataFrame:
+    """``n_samples`` summed for every row of ``frame``, 0 where ``rows`` has none."""
+    sums = rows.groupBy(*keys).agg(F.sum("n_samples").alias("n_samples"))
+    return frame.join(sums, keys, "left").withColumn("n_samples", F.coalesce("n_samples", F.lit(0)).cast("long"))
+
+
+def _every_pair(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each of the few report ``rows`` with each of the few ``groups``."""
+    return _one(rows).join(F.broadcast(_one(groups)), "_one").drop("_one")
+
+
 def method_mix_by_year(methods_by_year: DataFrame, top_methods: int = 6) -> DataFrame:
     """Samples per year for the ``top_methods`` most used methods, the rest as ``Others``.
 
     Long form and dense: every year of the input with every method group that
-    occurs, 0 where a year lacks one.  The group list is at most
-    ``top_methods + 1`` names, so the densifying pivot has fixed columns.
+    occurs, 0 where a year lacks one.  A method that is itself called ``Others``
+    falls together with the rest.
     """
-    totals = (methods_by_year.where(F.col("sampling_method").isNotNull())
-              .groupBy("sampling_method").agg(F.sum("n_samples").alias("_total")))
-    kept = [r["sampling_method"] for r in
-            totals.orderBy(F.desc("_total"), F.asc(class_key(F.col("sampling_method")))).limit(top_methods).collect()]
-    group = F.when(F.col("sampling_method").isin(kept), F.col("sampling_method")).otherwise(F.lit("Others"))
-    grouped = methods_by_year.withColumn("method_group", group)
-    has_others = grouped.where(F.col("method_group") == "Others").limit(1).count() > 0
-    groups = kept + (["Others"] if has_others else [])
-    wide = grouped.groupBy("year").pivot("method_group", groups).agg(F.sum("n_samples"))
-    if not groups:
-        return wide.select("year", F.lit(None).cast("string").alias("method_group"),
-                           F.lit(None).cast("long").alias("n_samples")).where(F.lit(False))
-    long = wide.unpivot("year", groups, "method_group", "n_samples")
-    return long.select("year", "method_group", F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"))
+    kept = _most_used(methods_by_year, top_methods).withColumn("method_group", F.col("sampling_method"))
+    grouped = methods_by_year.join(F.broadcast(kept), "sampling_method", "left").withColumn(
+        "method_group", F.coalesce("method_group", F.lit("Others")))
+    frame = _every_pair(grouped.select("year").distinct(), grouped.select("method_group").distinct())
+    return _dense(grouped, frame, ["year", "method_group"]).select("year", "method_group", "n_samples")
 
 
 def depth_method_matrix(methods_by_depth: DataFrame, top_methods: int = 8) -> DataFrame:
@@ -88,23 +98,11 @@ def depth_method_matrix(methods_by_depth: DataFrame, top_methods: int = 8) -> Da
     Other methods and the NULL method are dropped.  ``band_order`` runs from
     shallow (1) to ``Unknown`` (6).
     """
-    totals = (methods_by_depth.where(F.col("sampling_method").isNotNull())
-              .groupBy("sampling_method").agg(F.sum("n_samples").alias("_total")))
-    kept = [r["sampling_method"] for r in
-            totals.orderBy(F.desc("_total"), F.asc(class_key(F.col("sampling_method")))).limit(top_methods).collect()]
-    bands = DEPTH_BANDS_EN_DASH + [UNKNOWN_BAND]
-    spark = methods_by_depth.sparkSession
-    frame = spark.createDataFrame([(b, i + 1) for i, b in enumerate(bands)], "depth_band string, band_order int")
-    rows = methods_by_depth.where(F.col("sampling_method").isin(kept))
-    if not kept:
-        return frame.select("depth_band", "band_order", F.lit(None).cast("string").alias("sampling_method"),
-                            F.lit(None).cast("long").alias("n_samples")).where(F.lit(False))
-    wide = rows.groupBy("depth_band").pivot("sampling_method", kept).agg(F.sum("n_samples"))
-    dense = frame.join(F.broadcast(wide), "depth_band", "left")
-    long = dense.unpivot(["depth_band", "band_order"], kept, "sampling_method", "n_samples")
-    return long.select("depth_band", "band_order", "sampling_method",
-                       F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples")).orderBy(
-        "band_order", "sampling_method")
+    bands = [(band, i + 1) for i, band in enumerate([*DEPTH_BANDS_EN_DASH, UNKNOWN_BAND])]
+    order = methods_by_depth.sparkSession.createDataFrame(bands, "depth_band string, band_order int")
+    frame = _every_pair(order, _most_used(methods_by_depth, top_methods))
+    return _dense(methods_by_depth, frame, ["depth_band", "sampling_method"]).select(
+        "depth_band", "band_order", "sampling_method", "n_samples").orderBy("band_order", "sampling_method")
 
 
 def seasonal_profile(monthly_trend: DataFrame) -> DataFrame:
@@ -146,14 +144,9 @@ def concentration_matrix(concentration_table: DataFrame) -> DataFrame:
 
 def _top_points(star: Star, groups: DataFrame, layer: str, value: str, top: int) -> DataFrame:
     """The ``top`` highest rows of one map layer, from groups of equal rows with their number ``weight``."""
-    lon = F.when(F.col("longitude") > 180, F.col("longitude") - 360).otherwise(F.col("longitude"))
     order = [F.desc("value"), F.asc("latitude"), F.asc("longitude")]
-    placed = (
-        groups.where(F.col(value).isNotNull()).join(star.table("dim_location"), "location_id")
-        .where(F.col("latitude").between(-90, 90)).withColumn("longitude", lon)
-        .where(F.col("longitude").between(-180, 180))
-        .select(F.lit(layer).alias("layer"), "latitude", "longitude", F.col(value).cast("double").alias("value"), "weight")
-    )
+    placed = on_map(groups.where(F.col(value).isNotNull()).join(star.table("dim_location"), "location_id")).select(
+        F.lit(layer).alias("layer"), "latitude", "longitude", F.col(value).cast("double").alias("value"), "weight")
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("weight"), F.lit(top).cast("long"))))
     expanded = placed.orderBy(*order).limit(top).select("*", copies.alias("_copy"))
     return expanded.orderBy(*order).limit(top).select("layer", "latitude", "longitude", "value")

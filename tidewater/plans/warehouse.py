@@ -16,11 +16,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import quality
 from tidewater.plans.star import (
     DIMENSIONS, FACTS, LABEL_DIMENSIONS, SCHEMAS, TABLES, DerivedStar, FrameStar, Star, StoredStar, conform)
-from tidewater.rules import LABEL_LENGTHS
+from tidewater.rules import LABEL_COLLATION, LABEL_LENGTHS
 from tidewater.session import checkpoint_dir
 
 MANIFEST = "manifest"
@@ -205,6 +206,39 @@ def read_star(spark: SparkSession, warehouse: str, version: str | None = None) -
     return StoredStar(spark, f"{warehouse.rstrip('/')}/v={version}")
 
 
+SAMPLES_BY_YEAR = """
+SELECT ocean, unit, year, count(*) AS n_samples, avg(measurement) AS avg_measurement
+FROM fact_microplastics
+LEFT JOIN dim_ocean USING (ocean_id) LEFT JOIN dim_unit USING (unit_id) LEFT JOIN dim_date USING (date_id)
+WHERE (:start_date IS NULL OR full_date >= :start_date) AND (:end_date IS NULL OR full_date < :end_date)
+GROUP BY ocean, unit, year
+"""
+
+
+def query_sql(spark: SparkSession, warehouse: str, statement: str = SAMPLES_BY_YEAR, start_date=None, end_date=None,
+              version: str | None = None) -> DataFrame:
+    """Run a SELECT statement over the eleven tables, by name, of one published version (the newest by default).
+
+    Dates are Python dates or ISO strings; the statement may use them as
+    ``:start_date`` and ``:end_date``, NULL if not given.  They are bound as values,
+    never pasted into the statement.  Text in the tables compares ignoring case and
+    accents.  The statement runs in a session of its own, so its table names hide
+    none of the caller's, and a refresh that publishes meanwhile changes nothing.
+    """
+    star, session = read_star(spark, warehouse, version), spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for name in TABLES:
+        table = StoredStar(session, star.path).table(name)
+        text = [f.name for f in SCHEMAS[name].fields if f.dataType == T.StringType()]
+        table.withColumns({c: F.collate(c, LABEL_COLLATION) for c in text}).createOrReplaceTempView(name)
+    dates = {k: v if v is None else _dt.date.fromisoformat(str(v)[:10]) for k, v in (("start_date", start_date), ("end_date", end_date))}
+    found = session.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)", args=dates)
+    plain = [F.collate(f"`{f.name}`", "UTF8_BINARY").alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in found.schema.fields]
+    return found.select(*plain)
+
+
 def stored_counts(spark: SparkSession, warehouse: str, version: str | None = None) -> DataFrame:
     """Row counts of the tables as stored, read back from storage."""
     return table_counts(read_star(spark, warehouse, version))
