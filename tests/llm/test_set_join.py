@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tidewater.llm import set_join
+from tidewater.llm import groups, set_join
 
 SCHEMA = "doc_id long, text string, component int"  # `component` clashes with a column of the result
 
@@ -61,7 +61,7 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     rng = random.Random(3)
     base = [f"w{i}" for i in range(80)]
     texts = [_edited(base, rng, 1 + i % 2) for i in range(150)]
-    monkeypatch.setattr(set_join, "BLOCK_CHARS", 20_000)
+    monkeypatch.setattr(groups, "BLOCK_CHARS", 20_000)
     found = set_join.similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r["component"] for r in sorted(found)] == _components(texts)
 

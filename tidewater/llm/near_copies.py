@@ -11,16 +11,15 @@ whole texts decide.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.graph import components
-from tidewater.llm.shares import join_back, shares_held
-from tidewater.llm.words import MULTIPLIER, U64, Words, mix, row_slices, text_key, window_hashes, words_of
+from tidewater.llm.groups import alike_components
+from tidewater.llm.words import MULTIPLIER, U64, mix, row_slices, shingle_counts, text_key, words_of
 from tidewater.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -31,27 +30,6 @@ BANDS, BAND_ROWS = 32, 5
 NUMBER = 63
 
 
-def shingle_counts(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles with their row and count; a text of fewer than ``size`` words is one shingle."""
-    rows, bounds = words.rows, words.bounds
-    whole = rows[: max(0, len(rows) - size + 1)] == rows[size - 1 :]
-    found, owner = window_hashes(words.hashes, size)[whole], rows[: len(whole)][whole]
-    lengths = np.diff(bounds)
-    short = np.flatnonzero((lengths > 0) & (lengths < size))
-    if len(short):
-        joined = lengths[short].astype(U64)
-        for i in range(size - 1):
-            there = lengths[short] > i
-            joined[there] = mix(joined[there] * U64(MULTIPLIER) + words.hashes[bounds[short[there]] + i])
-        found, owner = np.concatenate([found, joined]), np.concatenate([owner, short])
-    order = np.lexsort((found, owner))
-    found, owner = found[order], owner[order]
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    return found[first], owner[first], np.diff(np.append(first, len(found)))
-
-
 def bag_minhash(items: np.ndarray, rows: np.ndarray, counts: np.ndarray, n_rows: int, size: int) -> np.ndarray:
     """BagMinHash signatures, one row of ``size`` places per text; infinite where a text has no items.
 
@@ -104,145 +82,47 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in row_slices([batch["text"]]):
             part = batch.slice(a, b - a)
-            items, rows, counts = shingle_counts(words_of(part["text"]))
+            items, rows, counts = shingle_counts(words_of(part["text"]), SHINGLE_WORDS)
             signed = bag_minhash(items, rows, counts, b - a, BANDS * BAND_ROWS)
             full = np.isfinite(signed[:, 0])
             hashes = band_hashes(signed[full])
             lists = pa.ListArray.from_arrays(np.arange(len(hashes) + 1, dtype=np.int32) * BANDS, hashes.ravel())
-            kept, sizes = part.filter(pa.array(full)), np.bincount(rows, counts, b - a)[full].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([kept["key_a"], kept["key_b"], lists, pa.array(sizes)], ["key_a", "key_b", "bands", "size"])
-
-
-def weighted_overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingle multisets of two columns, row by row."""
-    (ia, ra, ca), (ib, rb, cb) = (shingle_counts(words_of(c)) for c in (left, right))
-    items, rows, counts = np.concatenate([ia, ib]), np.concatenate([ra, rb]), np.concatenate([ca, cb])
-    order = np.lexsort((items, rows))
-    items, rows, counts = items[order], rows[order], counts[order]
-    same = np.flatnonzero((items[1:] == items[:-1]) & (rows[1:] == rows[:-1]))
-    shared = np.bincount(rows[same], np.minimum(counts[same], counts[same + 1]), len(left))
-    return shared / np.maximum(np.bincount(rows, counts, len(left)) - shared, 1)
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in row_slices([batch["text"], batch["other_text"]]):
-            part = batch.slice(a, b - a)
-            alike = weighted_overlap(part["text"], part["other_text"]) >= threshold
-            yield part.filter(pa.array(alike)).select(["node", "other"])
+            kept = part.filter(pa.array(full))
+            yield pa.RecordBatch.from_arrays([kept["key_a"], kept["key_b"], lists], ["key_a", "key_b", "bands"])
 
 
-def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``node, other`` of each text and the first and last text of its buckets, and the rows ``id, bucket`` of all others.
-
-    A bucket holds the texts that share a band.  It uses one of eight orders,
-    so that members of a group meet different texts in different buckets.
-    """
-    buckets = signed.select("id", F.explode("bands").alias("bucket"))
-    order = F.xxhash64("id", F.col("bucket").bitwiseAND(7))
-    heads = (
-        buckets.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("low"), F.max_by("id", order).alias("high"), shares_held("id").alias("held"))
-        .filter("n > 1")
-    )
-    met = join_back(buckets, heads, ["bucket"], "id").checkpoint()
-    pairs = met.select(F.col("id").alias("node"), F.explode(F.array("low", "high")).alias("other")).filter("node != other").distinct()
-    return pairs, met.filter("n > 3 and id != low and id != high").select("id", "bucket")
-
-
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the components that ``links`` join one label."""
-    ends = [labels.select(F.col("node").alias(c), F.col("component").alias(f"{c}_of")) for c in ("node", "other")]
-    joined = components(links.join(ends[0], "node").join(ends[1], "other").filter("node_of != other_of"), "node_of", "other_of")
-    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("lower"))
-    return labels.join(joined, "component", "left").select("node", "size", F.coalesce("lower", "component").alias("component")).checkpoint()
-
-
-def _decide_all(members: DataFrame, labels: DataFrame, links: DataFrame, confirmed: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
-    """Compare members of each bucket until every two of them are in one component or were compared.
-
-    Each round takes heads from every bucket that still holds several
-    components, compares them with its other members and lets them go.  The
-    original of many edited copies has links to copies that have none to each
-    other, so at first each text meets only the head with most links.  Then all
-    members of small buckets are heads; larger ones give those with most and
-    with fewest links, eight times as many in each round.
-    """
-    heads_wanted, tried = 0, None
-    while True:
-        degree = links.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-        known = labels.join(degree, "node", "left").select(F.col("node").alias("id"), "component", "size", F.coalesce("links", F.lit(0)).alias("links"))
-        named = members.select("id", "bucket").join(known, "id")
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), shares_held("id").alias("held"))
-        members = join_back(named, mixed.filter("low != high").select("bucket", "n", "held"), ["bucket"], "id").checkpoint()
-        if members.isEmpty():
-            return labels
-        slot = F.when(F.col("n") <= heads_wanted, F.col("id")).otherwise(F.pmod(F.xxhash64("id", "bucket"), F.lit(max(1, heads_wanted // 2))))
-        head, order = F.struct("id", "component", "size", "links"), F.struct("links", F.xxhash64("id"))
-        ends = F.array(F.max_by(head, order), F.min_by(head, order)) if heads_wanted else F.array(F.max_by(head, order))
-        heads = members.groupBy("bucket", slot.alias("slot")).agg(F.array_distinct(ends).alias("ends"), shares_held("id").alias("held"))
-        heads = heads.groupBy("bucket").agg(F.flatten(F.collect_list("ends")).alias("heads"), F.bit_or("held").alias("held"))
-        met = join_back(members, heads, ["bucket"], "id").checkpoint()
-        pairs = met.select("id", "component", "size", F.explode("heads").alias("head")).filter(
-            (F.col("component") != F.col("head.component"))
-            # Texts of too different a length cannot be similar enough.
-            & (F.least("size", "head.size") / F.greatest("size", "head.size") >= threshold)
-        )
-        if heads_wanted:
-            members = met.filter(~F.array_contains("heads.id", F.col("id")))
-        else:
-            pairs = pairs.groupBy("id").agg(F.max_by("head", F.struct("head.links", "head.id")).alias("head"))
-        pairs = pairs.select(F.least("id", "head.id").alias("node"), F.greatest("id", "head.id").alias("other")).distinct()
-        pairs = (pairs if tried is None else pairs.join(tried, ["node", "other"], "left_anti")).checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
-        found = confirmed(pairs)
-        if not found.isEmpty():
-            labels, links = _merged(labels, found), links.union(found)
-        heads_wanted = 8 * heads_wanted or 64
+def weighted_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingle multisets of texts as sets: a shingle's second occurrence is an item of its own, and so on."""
+    items, rows, counts = shingle_counts(words_of(column), SHINGLE_WORDS)
+    occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    items, rows = mix(np.repeat(items, counts) + occurrence.astype(U64) * U64(MULTIPLIER)), np.repeat(rows, counts)
+    return items, rows, np.bincount(rows, minlength=len(column))
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """Add ``copy_class``, a number equal for documents joined by links of similarity ``threshold`` or more.
 
-    Exact copies fall together by their text's key and are compared once.  Each
-    text is first compared with its first candidate; other candidates are then
-    left out if both texts are copies of the same one, which keeps a large
-    group of near-copies linear.  In the end every two texts that share a band
-    are linked or were compared.  A null, empty or blank text has a null class: it is
-    a copy of nothing.  Repeated rows, null ids and further columns pass
-    through; a column named ``copy_class`` is replaced.
+    Exact copies fall together by their text's key and are compared once.  Every
+    two texts that share a band are compared or joined by links of others.  A
+    null, empty or blank text has a null class: it is a copy of nothing.
+    Repeated rows, null ids and further columns pass through; a column named
+    ``copy_class`` is replaced.
     """
     checkpoint_dir(docs.sparkSession)
     keys = ["key_a", "key_b"]
     texts = docs.select(*text_key(F.col(text)), F.col(text).alias("text")).filter("text is not null")
     signed = (
-        texts.mapInArrow(_bands, "key_a long, key_b long, bands array<long>, size long")
-        .groupBy(*keys).agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
-        .withColumn("id", F.monotonically_increasing_id()).checkpoint()  # the numbers hold from here on
-    )
-    pairs, others = candidate_pairs(signed)
-    pairs = pairs.checkpoint()
-    nodes = pairs.select("node").union(pairs.select("other")).distinct()
-    named = signed.select(*keys, F.col("id").alias("node")).join(nodes, "node")
-    compared = (
-        texts.groupBy(*keys).agg(F.first("text").alias("text"))  # first, so that exact copies do not travel
-        .join(named, keys).select("node", "text").checkpoint()
+        texts.mapInArrow(_bands, "key_a long, key_b long, bands array<long>")
+        .groupBy(*keys).agg(F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id()).checkpoint()  # the numbers hold from here on
     )
 
-    def confirmed(some: DataFrame) -> DataFrame:
-        other = compared.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-        both = some.join(other, "other").join(compared, "node")
-        return both.mapInArrow(lambda b: _confirm(b, threshold), "node long, other long").checkpoint()
+    def whole(nodes: DataFrame) -> DataFrame:
+        some = texts.groupBy(*keys).agg(F.first("text").alias("text"))  # first, so that exact copies do not travel
+        return some.join(signed.select(*keys, "node").join(nodes, "node"), keys).select("node", "text")
 
-    first = confirmed(pairs.groupBy("node").agg(F.min("other").alias("other")))
-    head = [first.select(F.col("node").alias(c), F.least("node", "other").alias(f"{c}_head")) for c in ("node", "other")]
-    apart = pairs.join(head[0], "node", "left").join(head[1], "other", "left").filter(
-        F.coalesce("node_head", "node") != F.coalesce("other_head", "other")
-    )
-    links = first.union(confirmed(apart.select("node", "other")))
-    alone = signed.select(F.col("id").alias("node"), "size", F.col("id").alias("component")).join(nodes, "node")
-    linked = _decide_all(others, _merged(alone, links), links, confirmed, threshold).select(F.col("node").alias("id"), "component")
-    classes = signed.select("id", *(F.col(k).alias(f"_{k}") for k in keys)).join(linked, "id", "left")
-    classes = classes.select("_key_a", "_key_b", F.coalesce("component", "id").alias("copy_class"))
+    linked = alike_components(signed.select("node", F.explode("bands").alias("bucket")), whole, weighted_sets, round(100 * threshold, 6))
+    classes = signed.select("node", *(F.col(k).alias(f"_{k}") for k in keys)).join(linked, "node", "left")
+    classes = classes.select("_key_a", "_key_b", F.coalesce("component", "node").alias("copy_class"))
     keyed = docs.drop("copy_class").withColumns(dict(zip(("_key_a", "_key_b"), text_key(F.col(text)))))
     return keyed.join(classes, ["_key_a", "_key_b"], "left").drop("_key_a", "_key_b")

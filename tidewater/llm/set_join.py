@@ -22,18 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.graph import components
-from tidewater.llm.near_copies import shingle_counts
+from tidewater.llm.groups import alike_components
 from tidewater.llm.shares import join_back, shares_held
-from tidewater.llm.words import MULTIPLIER, U64, mix, row_slices, words_of
+from tidewater.llm.words import MULTIPLIER, U64, mix, row_slices, shingle_counts, words_of
 from tidewater.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
 PERCENT = 90
 #: Segments with fewer n-grams are costly to look up.
 CHEAP_ITEMS = 2
-#: Characters of text on either side of a block, where every text counts for some more.
-BLOCK_CHARS, TEXT_CHARS = 1 << 20, 512
 
 _KEYS = ["key_a", "key_b"]
 
@@ -116,89 +113,6 @@ def _listed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
             yield pa.RecordBatch.from_arrays([batch["node"].slice(a, b - a), *columns], ["node", *_KEYS, "size", "segments"])
 
 
-def _alike(left: pa.Array, right: pa.Array, size: int, percent: int) -> np.ndarray:
-    """Whether the sets of two columns of texts are similar, row by row."""
-    (ia, ra, na), (ib, rb, nb) = _sets(left, size), _sets(right, size)
-    items, rows = np.concatenate([ia, ib]), np.concatenate([ra, rb])
-    order = np.lexsort((items, rows))
-    items, rows = items[order], rows[order]
-    both = np.bincount(rows[1:][(items[1:] == items[:-1]) & (rows[1:] == rows[:-1])], minlength=len(left))
-    return 100 * both >= percent * (na + nb - both)
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in row_slices([batch["text"], batch["other_text"]]):
-            part = batch.slice(a, b - a)
-            yield part.filter(pa.array(_alike(part["text"], part["other_text"], size, percent))).select(["node", "other"])
-
-
-def _joined_by(left: pa.Array, right: pa.Array, size: int, percent: int) -> np.ndarray:
-    """For every text of ``left`` and then of ``right``, a position that it is linked to over pairs of both sides."""
-    (ia, ra, na), (ib, rb, nb) = _sets(left, size), _sets(right, size)
-    shared = np.intersect1d(ia, ib)
-    both = np.zeros((len(left), len(right)), np.float32)
-    for at in range(0, len(shared), 4096):
-        some = shared[at : at + 4096]
-        held = []
-        for items, rows, n in ((ia, ra, len(left)), (ib, rb, len(right))):
-            column = np.minimum(np.searchsorted(some, items), len(some) - 1)
-            there = some[column] == items
-            matrix = np.zeros((n, len(some)), np.float32)
-            matrix[rows[there], column[there]] = 1
-            held.append(matrix)
-        both += held[0] @ held[1].T
-    linked = 100 * both >= percent * (na[:, None] + nb[None, :] - both)
-    root = np.arange(len(left) + len(right))
-    while True:
-        of_left, of_right = root[: len(left)], root[len(left) :]
-        new_left = np.minimum(of_left, np.where(linked, of_right[None, :], len(root)).min(axis=1))
-        new_right = np.minimum(of_right, np.where(linked, new_left[:, None], len(root)).min(axis=0))
-        after = np.concatenate([new_left, new_right])
-        if (after == root).all():
-            return root
-        root = after
-
-
-def _linked_in_block(block: pa.Table, size: int, percent: int) -> pa.Table:
-    sides = [block.filter(pc.equal(block["left"], side)) for side in (True, False)]
-    names = np.concatenate([np.asarray(t["node"]) for t in sides])
-    if len(sides[0]) and len(sides[1]):
-        root = _joined_by(*(t["text"].combine_chunks() for t in sides), size, percent)
-    else:
-        root = np.arange(len(names))
-    linked = names != names[root]
-    return pa.table({"node": names[linked], "other": names[root][linked]})
-
-
-def _undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts that share a segment with one of another component, by the ``group`` that such segments join them to, and the group's extent.
-
-    A text is in one group however many segments it shares, so it travels once.
-    """
-    named = buckets.join(labels.select("node", "component"), "node")
-    mixed = named.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first"), shares_held("node").alias("held"))
-    apart = join_back(named, mixed.filter("low != high").select("bucket", "first", "held"), ["bucket"], "node")
-    members = components(apart, "node", "first").withColumnRenamed("component", "group").join(labels, "node").checkpoint()
-    parts = members.groupBy("group", "component").agg(F.sum("chars").alias("chars"), shares_held("node").alias("held"))
-    groups = parts.groupBy("group").agg(
-        F.sum("chars").alias("all_chars"), F.max_by("component", F.struct("chars", "component")).alias("main"),
-        (F.sum("chars") - F.max("chars")).alias("rest_chars"), F.bit_or("held").alias("held"))
-    return join_back(members, groups, ["group"], "node")
-
-
-def _blocks(members: DataFrame) -> DataFrame:
-    """Deal groups to blocks in which every member outside the largest component meets every other member."""
-    rest, whole = (F.ceil(F.col(c) / BLOCK_CHARS) for c in ("rest_chars", "all_chars"))
-    every = [F.explode(F.sequence(F.lit(0).cast("long"), n - 1)) for n in (rest, whole)]
-    place = F.xxhash64("node")
-    left = members.filter("component != main").select(
-        "group", "node", F.lit(True).alias("left"), F.pmod(place, rest).alias("across"), every[1].alias("down"))
-    right = members.select("group", "node", F.lit(False).alias("left"), every[0].alias("across"), F.pmod(place, whole).alias("down"))
-    return left.union(right)
-
-
 def similar_sets(docs: DataFrame, ident: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Return ``ident, set_size, component`` for every row: its number of n-grams and the smallest ``ident`` that links lead to.
 
@@ -217,30 +131,9 @@ def similar_sets(docs: DataFrame, ident: str = "doc_id", text: str = "text", siz
     listed = listed.withColumn("row", F.xxhash64("node")).checkpoint()
     sets = listed.filter("size > 0").groupBy(*_KEYS).agg(
         F.min("node").alias("node"), F.first("segments").alias("segments"), shares_held("row").alias("held"))
-    # Most segments occur once, so rows stay narrow until those are gone.
     rows = sets.filter("node is not null").select("node", F.explode("segments").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), shares_held("node").alias("held")).filter("n > 1")
-    buckets = join_back(rows, shared.drop("n"), ["bucket"], "node").checkpoint()
-
-    whole = texts.join(buckets.select("node").distinct(), "node").dropDuplicates(["node"]).persist()
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        other = whole.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-        both = pairs.join(other, "other").join(whole, "node")
-        return both.mapInArrow(lambda b: _confirm(b, size, percent), "node long, other long").checkpoint()
-
-    # One head for all groups that it is in, so that the members of a large group meet few of them.
-    heads = buckets.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("head"), shares_held("node").alias("held"))
-    met = join_back(buckets, heads, ["bucket"], "node").filter("node != head").groupBy("node", "head").agg(F.count(F.lit(1)).alias("times"))
-    links = confirmed(met.groupBy("node").agg(F.max_by("head", F.struct("times", "head")).alias("other")))
-    labels = whole.select("node", (F.length("text") + TEXT_CHARS).alias("chars")).join(components(links, "node", "other"), "node", "left")
-    labels = labels.withColumn("component", F.coalesce("component", "node"))
-
-    blocks = _blocks(_undecided(buckets, labels)).join(whole, "node").groupBy("group", "across", "down")
-    in_blocks = blocks.applyInArrow(lambda t: _linked_in_block(t, size, percent), "node long, other long")
-    joined = components(links.union(in_blocks), "node", "other")
-    whole.unpersist()
-
+    joined = alike_components(
+        rows, lambda nodes: texts.join(nodes, "node").dropDuplicates(["node"]), lambda column: _sets(column, size), percent)
     found = sets.select(*_KEYS, "node", "held").join(joined, "node", "left").select(*_KEYS, "held", F.coalesce("component", "node").alias("component"))
     some = join_back(listed.filter("size > 0"), found, _KEYS, "row").unionByName(listed.filter("size = 0").withColumn("component", F.col("node")))
     return some.select(F.col("node").alias(ident), F.col("size").alias("set_size"), "component")
