@@ -28,6 +28,7 @@ ANCHOR_WORDS = 10
 BUSY = 2000
 
 _KEY = ["key_a", "key_b"]
+_RESULT = ["n_words", "n_removed", "kept_text"]
 
 
 def leftmost_minimum(values: np.ndarray, span: int) -> np.ndarray:
@@ -184,27 +185,25 @@ def _matches(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
-def _remove(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in row_slices([batch["text"]]):
-            part = batch.slice(a, b - a)
-            totals, removed, kept = [], [], []
-            for text, found in zip(part["text"].cast(pa.binary()).to_pylist(), part["found"].to_pylist()):
-                words = text.split()
-                totals.append(len(words))
-                removed.append(0)
-                if found:
-                    covered = np.zeros(len(words) + 1, np.int64)
-                    for run in found:
-                        starts = [run["first"] + i for i in range(run["repeated"].bit_length()) if run["repeated"] >> i & 1]
-                        np.add.at(covered, starts, 1)
-                        np.add.at(covered, [i + size for i in starts], -1)
-                    keep = np.cumsum(covered)[:-1] == 0
-                    removed[-1] = len(words) - int(keep.sum())
-                    words = compress(words, keep)
-                kept.append(b" ".join(words))
-            columns = [part["key_a"], part["key_b"], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, [*_KEY, "n_words", "n_removed", "kept_text"])
+def _remove(columns: Iterator[tuple[pa.Array, pa.Array]], size: int) -> Iterator[pa.Array]:
+    for texts, runs in columns:
+        totals, removed, kept = [], [], []
+        for text, found in zip(texts, runs):
+            words = text.as_py().encode().split()
+            totals.append(len(words))
+            removed.append(0)
+            if found.is_valid:
+                covered = np.zeros(len(words) + 1, np.int64)
+                for run in found.as_py():
+                    starts = [run["first"] + i for i in range(run["repeated"].bit_length()) if run["repeated"] >> i & 1]
+                    np.add.at(covered, starts, 1)
+                    np.add.at(covered, [i + size for i in starts], -1)
+                keep = np.cumsum(covered)[:-1] == 0
+                removed[-1] = len(words) - int(keep.sum())
+                words = compress(words, keep)
+            kept.append(b" ".join(words))
+        columns = [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+        yield pa.StructArray.from_arrays(columns, _RESULT)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", size: int = PASSAGE_WORDS, busy: int = BUSY) -> DataFrame:
@@ -243,10 +242,15 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", size: int = PA
         .mapInArrow(lambda b: _match(b, size), "anchor long, single long, passage_a long, passage_b long, held long, repeated long")
     )
     spans = join_back(runs, found, name, "key_a").groupBy(*_KEY).agg(F.collect_list(F.struct("first", "repeated")).alias("found"))
-    kept = texts.join(spans, _KEY, "left").mapInArrow(
-        lambda b: _remove(b, size), "key_a long, key_b long, n_words long, n_removed long, kept_text string"
-    )
-    keyed = docs.withColumns(dict(zip(("_key_a", "_key_b"), text_key(given))))
-    kept = kept.withColumnsRenamed({"key_a": "_key_a", "key_b": "_key_b"})
-    clash = [c for c in ("n_words", "n_removed", "kept_text") if c in docs.columns]
-    return keyed.drop(*clash).join(kept, ["_key_a", "_key_b"]).drop("_key_a", "_key_b")
+
+    def remove(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _remove(columns, size)
+
+    remove.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    removed = F.arrow_udf(remove, "n_words long, n_removed long, kept_text string").asNondeterministic()
+    # Texts, spans and rows meet by one key, so that each text travels once; what is left of it is worked out where they meet.
+    keys = ("_key_a", "_key_b")
+    whole = texts.join(spans, _KEY, "left").select(*(F.col(c).alias(k) for c, k in zip(_KEY, keys)), F.struct("text", "found").alias("_repeats"))
+    keyed = docs.withColumns(dict(zip(keys, text_key(given)))).drop(*_RESULT)
+    found = keyed.join(whole, list(keys)).withColumn("_kept", removed("_repeats.text", "_repeats.found"))
+    return found.select("*", "_kept.*").drop(*keys, "_repeats", "_kept")
