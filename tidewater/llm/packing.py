@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -32,6 +33,10 @@ AT_ONCE, FAN_IN = 100_000, 8
 #: Distinct words whose ids a task remembers, and the longest word it remembers.
 REMEMBERED, LONGEST = 300_000, 64
 
+# Words of common characters that no contraction or special token can hold, and their runs of letters and of others.
+_PLAIN = re.compile(r"[!-&(-;=-~À-ÖØ-öø-ÿ]+").fullmatch
+_RUNS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ\x20]+").findall
+
 #: Token ids that travel to Spark together.
 BATCH_TOKENS = 1 << 20
 
@@ -49,21 +54,31 @@ def tokenizer_json(path: str | None = None) -> str:
 class WordIds:
     """Token ids of texts as packed 32-bit little-endian bytes.
 
-    Made for tokenizers that drop white space, where the ids of a text are
-    those of its words one after another; the ids of frequent words are kept.
-    Special tokens written in a text are ordinary text.
+    Made for tokenizers that drop white space, part Latin letters from other
+    characters and mark the last token of each part by a suffix.  The ids of a
+    text are then those of its words, and mostly of their runs of letters, one
+    after another; the ids of frequent words are kept.  Special tokens, which
+    begin with ``<``, keep their own ids.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _learn(self, parts: list[str]) -> None:
+        found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self._known.update((w, array("I", x.ids).tobytes()) for w, x in zip(parts, found))
+
+    def _learn_letters(self, runs: list[str]) -> None:
+        """Learn runs of letters together, which takes half the time."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
+        self._known.update(zip(runs, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -74,10 +89,21 @@ class WordIds:
             pass
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({w for w in words if w not in known})
-        fresh = dict(zip(new, self._encode(new)))
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= LONGEST)
-        return b"".join(fresh[w] if w in fresh else known[w] for w in words)
+        new = set(words).difference(known)
+        plain = [w for w in new if _PLAIN(w)]
+        runs = set(_RUNS(" ".join(plain))).difference(known)
+        letters = [r for r in runs if r.isalpha()]
+        if letters:
+            self._learn_letters(letters)
+        self._learn([*new.difference(plain), *runs.difference(letters)])
+        for word in plain:
+            if word not in known:
+                known[word] = b"".join(map(known.__getitem__, _RUNS(word)))
+        ids = b"".join(map(known.__getitem__, words))
+        for part in new | runs:
+            if len(part) > LONGEST:
+                del known[part]
+        return ids
 
 
 def best_fit(sizes: list[int], room: int) -> list[list[int]]:
