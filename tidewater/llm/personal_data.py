@@ -7,11 +7,15 @@ read where it lies: no shuffle and no Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters before a span that are searched for context words, and the score from which a span is reported.
 CONTEXT, ENOUGH = 40, 0.5
+#: Matches of a text that are placed together.
+BLOCK = 64
 #: Kinds in the order in which spans with equal starts are listed.
 KINDS = ("email", "ip", "card", "phone", "iban", "local")
 #: Always reported once their check passes.
@@ -40,6 +44,7 @@ _WORDS = {
     "local": r"phone|\btel|call|mobile|telefon|tél|móvil",
 }
 
+_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
 
 
@@ -67,34 +72,57 @@ def _passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """Every match with its place, which follows from the lengths of matches and of the text between them."""
-    pattern = F.lit(_PATTERNS[kind])
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.transform(F.split(text, _PATTERNS[kind], -1), F.length)
-    steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, gap: F.struct(v.alias("value"), gap.alias("gap")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+def _last(text: Column) -> Column:
+    return F.substring(text, -CONTEXT, CONTEXT)
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.length(step["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(_HOLDS[kind]), placed)
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(steps: Column) -> Column:
+    """Steps in blocks, each with the length of its text and the last characters of it."""
+    each = F.transform(F.sequence(F.lit(0), F.greatest(F.size(steps) - 1, F.lit(0)), F.lit(BLOCK)), lambda i: F.slice(steps, i + 1, BLOCK))
+    return F.transform(each, lambda block: F.struct(
+        block.alias("steps"),
+        F.aggregate(block, F.lit(0), lambda n, s: n + s["gap"] + s["length"]).alias("length"),
+        F.aggregate(block, F.lit(""), lambda t, s: _last(F.concat(t, s["before"], s["value"]))).alias("last")))
 
 
 def _scored(text: Column, kind: str) -> Column:
-    def score(span: Column) -> Column:
-        begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        before = F.lower(F.substring(text, begin + 1, span["start"] - begin))
-        bonus = F.when(before.rlike(_WORDS[kind]), 0.3).otherwise(0.0)
-        total = F.least(F.lit(_SCORE[kind]) + bonus, F.lit(1.0))
-        return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), span["end"].alias("end"), F.lit(kind).alias("kind"), total.alias("score"))
-
-    passed = F.filter(_matches(text, kind), lambda span: _passes(kind, span["value"]))
-    return F.coalesce(F.transform(passed, score), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>"))
+    """Every match that passes its check, with its place and score.
+
+    Places follow from the lengths of matches and of the text between them.
+    These are added up by block, as an array that grows along the whole text
+    would be copied for every match.
+    """
+    found = F.regexp_extract_all(text, F.lit(_PATTERNS[kind]), F.lit(0))
+    between = F.slice(F.split(text, _PATTERNS[kind], -1), 1, F.size(found))
+    steps = F.zip_with(found, between, lambda value, gap: F.struct(
+        F.length(gap).alias("gap"), _last(gap).alias("before"), F.length(value).alias("length"), _last(value).alias("value"), _passes(kind, value).alias("passes")))
+    none = F.array().cast(_SPANS)
+
+    def begin(starts: Column, block: Column) -> Column:
+        at = F.element_at(starts, -1)["at"] + block["length"]
+        return F.concat(starts, F.array(F.struct(at.alias("at"), block["last"].alias("before"))))
+
+    def add(state: Column, step: Column) -> Column:
+        start, before = state["at"] + step["gap"], F.concat(state["before"], step["before"])
+        end = start + step["length"]
+        bonus = F.when(F.lower(_last(before)).rlike(_WORDS[kind]), 0.3).otherwise(0.0)
+        score = F.least(F.lit(_SCORE[kind]) + bonus, F.lit(1.0))
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), score.alias("score"))
+        spans = F.when(step["passes"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), _last(F.concat(before, step["value"])).alias("before"), spans.alias("spans"))
+
+    def place(block: Column, start: Column) -> Column:
+        state = F.struct(start["at"].alias("at"), start["before"].alias("before"), none.alias("spans"))
+        return F.coalesce(F.aggregate(block["steps"], state, add, lambda s: s["spans"]), none)
+
+    first = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("before")))
+    placed = _with(_with(steps, _blocks), lambda blocks: F.flatten(F.zip_with(blocks, F.aggregate(blocks, first, begin), place)))
+    return F.when(text.rlike(_HOLDS[kind]), placed).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
