@@ -63,41 +63,61 @@ def token_counter(definition: str) -> Callable[[list[str]], list[int]]:
     return lambda texts: [len(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def marked(role: str, text: str, repeated: bool = False) -> tuple[str, str, str]:
+    """A turn with its marks: what comes before its escaped text, the text, and what comes after."""
+    return f"<s>{'+' if repeated else ''}[{_role(role)}]", text, "</s>"
+
+
 class _Window:
     """The window that is being filled, with the turns it may repeat."""
 
-    def __init__(self, conversation, budget: int, history: int):
-        self.conversation, self.budget, self.history = conversation, budget, history
+    def __init__(self, conversation, count: Callable[[list[str]], list[int]], budget: int, history: int):
+        self.conversation, self.count, self.budget, self.history = conversation, count, budget, history
         self.number, self.system, self.recent = 0, None, []
-        self._open([])
+        self._open()
 
-    def _open(self, repeated: list) -> None:
+    def _open(self) -> None:
         self.text, self.mask, self.tokens, self.turns = "", [], 0, 0
-        for role, text, size in repeated:
-            self._write(role, text, size, "+")
 
-    def _write(self, role: str, text: str, size: int, mark: str = "") -> None:
-        head = f"<s>{mark}[{_role(role)}]"
-        if role == "assistant" and not mark:
+    def _write(self, role: str, text: str, size: int, repeated: bool = False) -> None:
+        head, text, tail = marked(role, text, repeated)
+        if role == "assistant" and not repeated:
             self.mask.append({"start": len(self.text) + len(head), "end": len(self.text) + len(head) + len(text)})
-        self.text += f"{head}{text}</s>"
+        self.text += head + text + tail
         self.tokens += size
 
+    def _repeat(self, role: str, text: str, room: int, shorten: bool) -> tuple[str, int] | None:
+        """The text and size of a repeated turn, cut to fit if it may be; None if it does not fit."""
+        while (size := self.count(["".join(marked(role, text, True))])[0]) > room:
+            if not shorten or not text:
+                return None
+            text = text[: len(text) * max(room, 0) // size]
+        return text, size
+
+    def _start_again(self, room: int) -> None:
+        """Open the next window with the system turn and the latest turns, in at most ``room`` tokens."""
+        self.number += 1
+        self._open()
+        if self.system and (found := self._repeat(*self.system, room, True)):
+            self._write(self.system[0], *found, True)
+        room, kept = min(self.history, room - self.tokens), []
+        for role, text, size in reversed(self.recent):
+            found = self._repeat(role, text, room, False) if size <= room else None
+            if not found:
+                break
+            kept.insert(0, (role, *found))
+            room -= found[1]
+        for turn in kept:
+            self._write(*turn, True)
+
     def add(self, role: str, text: str, size: int) -> Iterator[tuple]:
         if self.turns and self.tokens + size > self.budget:
             yield self.row()
-            self.number += 1
-            kept, room = [], min(self.history, self.budget - size - (self.system[2] if self.system else 0))
-            for turn in reversed(self.recent):
-                if turn[2] > room:
-                    break
-                kept.insert(0, turn)
-                room -= turn[2]
-            self._open([self.system, *kept] if self.system else kept)
+            self._start_again(self.budget - size)
         self._write(role, text, size)
         self.turns += 1
         if role == "system" and self.system is None and not self.recent:
-            self.system = (role, text, size)
+            self.system = (role, text)
         else:
             self.recent.append((role, text, size))
             while len(self.recent) > 1 and sum(t[2] for t in self.recent[1:]) >= self.history:
@@ -113,12 +133,13 @@ def _windows(batches: Iterator[pa.RecordBatch], definition: str, budget: int, hi
         for at in range(0, batch.num_rows, AT_ONCE):
             part = batch.slice(at, AT_ONCE)
             texts = [escape(t or "") for t in part["text"].to_pylist()]
-            turns = zip(part["conversation"].to_pylist(), part["role"].to_pylist(), texts, count(texts))
-            for conversation, role, text, size in turns:
+            roles = [r or "" for r in part["role"].to_pylist()]
+            sizes = count(["".join(marked(*turn)) for turn in zip(roles, texts)])
+            for conversation, role, text, size in zip(part["conversation"].to_pylist(), roles, texts, sizes):
                 if window is None or conversation != window.conversation:
                     done += [window.row()] if window else []
-                    window = _Window(conversation, budget, history)
-                done += window.add(role or "", text, size + 3)
+                    window = _Window(conversation, count, budget, history)
+                done += window.add(role, text, size)
             if done:
                 yield _rows(done)
                 done = []
@@ -139,9 +160,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format conversations as windows: ``conversation, window, formatted, learnt, tokens``.
 
-    A window holds whole turns of at most ``budget`` tokens together, or one
-    longer turn.  From the second on it first repeats the leading system turn and up to
-    ``history`` tokens of the turns before it.  ``learnt`` lists the places
+    A window holds whole turns of at most ``budget`` tokens together, marks
+    included, or one longer turn.  From the second on it first repeats the
+    leading system turn, cut at its end where the window has no room for all of
+    it, and up to ``history`` tokens of the turns before it.  ``tokens`` sums the
+    sizes of the turns.  ``learnt`` lists the places
     (code points) of assistant texts that this window teaches.  Turns follow
     ``order`` (nulls first), then role and text where it ties; a null text or role is empty, and
     turns with a null conversation form one conversation.  Rows stream through

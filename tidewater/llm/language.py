@@ -9,6 +9,7 @@ runs of words, so a foreign name does not split a text but a foreign sentence do
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -39,7 +40,9 @@ SCRIPTS = {
     0x3100: "han", 0xAC00: "hangul", 0xD7B0: "other", 0xF900: "han", 0xFB00: "other",
 }
 _FIRST = list(SCRIPTS)
-_WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as fractions and Roman numerals, which count as word characters but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def script(word: str) -> str:
@@ -110,7 +113,8 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
     order = Window.partitionBy("lang").orderBy("key")
     first = rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample)
     last = first.groupBy("lang").agg(F.max("key").alias("last"))
-    keys = rows.join(last, "lang").filter("key <= last").groupBy("lang", "key").agg(F.first("text").alias("text"))
+    # One row per language is sent to all tasks: far less than the model, which has a number per cell and language.
+    keys = rows.join(F.broadcast(last), "lang").filter("key <= last").groupBy("lang", "key").agg(F.first("text").alias("text"))
     counted = keys.mapInArrow(_count_cells, "lang string, script string, cell long, n long")
     found = counted.groupBy("lang", "script", "cell").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
