@@ -221,7 +221,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", size: int = PA
         raise ValueError("size must be from 1 to 72 words")
     given = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(*text_key(given), given.alias("text"))
-    texts = texts.groupBy(*_KEY).agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    texts = texts.groupBy(*_KEY).agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies")).filter("copies > 0")
+    # The filter drops nothing: it keeps the count in every use of ``texts``, so that all of them share one shuffle.
     anchors = texts.mapInArrow(lambda b: _anchors(b, size), "anchor long, key_a long, key_b long, copies long")
     repeated = (
         anchors.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("texts"), shares_held("key_a").alias("held"))
