@@ -2,8 +2,9 @@
 
 Equal vectors are stored once, with the ids that can rank.  Distinct vectors
 are dealt evenly to shards of a bounded size.  Each shard is one row: its
-vectors and, for every layer of its graph, flat arrays of neighbours.  Queries
-travel in blocks to all shards, and the best of every shard are merged.
+vectors and, for every layer of its graph, flat arrays of neighbours.  Blocks of
+queries and shards are stored once, every task reads some of both, and the best
+of every shard are merged.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import MULTIPLIER, U64, mix
 from tidewater.session import checkpoint_dir
 
-#: Vectors in a shard, and queries that travel together.
-SHARD, BLOCK = 8192, 512
+#: Vectors in a shard, queries searched together, and blocks of queries that a task reads.
+SHARD, BLOCK, TASK_BLOCKS = 8192, 512, 4
 #: Links of a node in upper layers (twice as many in the lowest), and the width of the search there.
 LINKS, WIDTH = 16, 256
 
@@ -217,9 +218,9 @@ def nearest(queries: DataFrame, index: DataFrame, ident: str = "vec_id", vector:
     blocks = max(1, -(-asked.count() // BLOCK))
     size = F.size("vector").alias("size")
     packed = asked.groupBy(size, F.pmod(F.hash("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
-    index = index.checkpoint()
-    shards = index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0] + 1
-    placed = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = placed.join(index, ["size", "shard"]).mapInArrow(lambda b: _search(b, count, width), "query_id long, vec_id long, score double")
+    packed = packed.repartition(-(-blocks // TASK_BLOCKS)).checkpoint()
+    # Copies of the queries for every shard would outgrow the table, and a broadcast of them the driver.
+    pairs = index.checkpoint().hint("shuffle_replicate_nl").join(packed, "size")
+    found = pairs.mapInArrow(lambda b: _search(b, count, width), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
