@@ -56,7 +56,8 @@ def region_totals_stream(spark: SparkSession, source_dir: str, schema, rules: Cl
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{totals_dir.rstrip('/')}/batch={batch_id:012d}")
+        # Every task writes the groups that it keeps; one task for all would hold the state of all.
+        batch.write.mode("overwrite").parquet(f"{totals_dir.rstrip('/')}/batch={batch_id:012d}")
 
     return (totals.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).start())
