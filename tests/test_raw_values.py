@@ -35,8 +35,9 @@ def test_latest_version_of_a_record_stands_whole(spark, scratch):
     day = [datetime(2020, 1, d) for d in (1, 2, 3)]
     rows = [(1, "x", 5.0, day[0]), (1, "x", None, day[2]), (1, "y", 7.0, day[1]), (2, "z", 1.0, day[0]), (2, "z", 1.0, day[0])]
     spark.createDataFrame(rows, "sample_id long, global_id string, measurement double, received_at timestamp").write.parquet(f"{scratch}/deliveries/plastic_samples.parquet")
-    found = jobs.sample_corrections(spark, f"{scratch}/deliveries").collect()
-    assert sorted(map(tuple, found), key=lambda r: r[:2]) == [(1, "x", None, day[2]), (1, "y", 7.0, day[1]), (2, "z", 1.0, day[0])]
+    latest = jobs.sample_corrections(spark, f"{scratch}/deliveries")
+    assert sorted(map(tuple, latest.collect()), key=lambda r: r[:2]) == [(1, "x", None, day[2]), (1, "y", 7.0, day[1]), (2, "z", 1.0, day[0])]
+    assert "ShuffledHashJoin" in latest._jdf.queryExecution().executedPlan().toString()  # whole rows are not sorted
 
 
 def test_measurements_by_unit(spark):
