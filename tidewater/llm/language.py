@@ -42,7 +42,21 @@ SCRIPTS = {
 _FIRST = list(SCRIPTS)
 #: Characters such as fractions and Roman numerals, which count as word characters but are no letters.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_ANY_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+# The letters up to U+FFFF as plain ranges, which are looked up many times faster than classes with exceptions.
+_COMMON_WORD = re.compile(f"[{''.join(f'{run[0]}-{run[-1]}' for run in _ANY_WORD.findall(''.join(map(chr, range(0x10000)))))}]+")
+_RARE = re.compile("[\U00010000-\U0010ffff]")
+
+
+def word_pattern(text: str) -> re.Pattern:
+    """The pattern that finds the words of ``text``: its runs of letters."""
+    return _ANY_WORD if _RARE.search(text) else _COMMON_WORD
+
+
+def words_in(text: str) -> list[str]:
+    """The words of a text in lower case."""
+    lower = text.lower()
+    return word_pattern(lower).findall(lower)
 
 
 def script(word: str) -> str:
@@ -78,7 +92,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             words: dict[str, Counter] = {}
             for lang, text in zip(batch["lang"][at : at + 500].to_pylist(), batch["text"][at : at + 500]):
-                words.setdefault(lang, Counter()).update(_WORD.findall(text.as_py().lower()))
+                words.setdefault(lang, Counter()).update(words_in(text.as_py()))
             for lang, counted in words.items():
                 if not counted:
                     continue
@@ -200,7 +214,7 @@ def viterbi(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
 def _with_words(texts: pa.Array, labeller: Labeller) -> Iterator[tuple[str, list[str]]]:
     for at in range(0, len(texts), 200):
         some = [t or "" for t in texts[at : at + 200].to_pylist()]
-        words = [_WORD.findall(t.lower()) for t in some]
+        words = [words_in(t) for t in some]
         labeller.learn_words(set().union(*words))
         yield from zip(some, words)
 
@@ -219,7 +233,7 @@ def label(texts: pa.Array, labeller: Labeller, languages: list[str]) -> pa.Array
         cuts = np.flatnonzero(np.diff(path)) + 1
         spans = [{"start": 0, "end": len(text), "lang": languages[main]}]
         if len(cuts):
-            places = [m.start() for m in _WORD.finditer(text)]
+            places = [m.start() for m in word_pattern(text).finditer(text)]
             if len(places) == len(words):  # else lower case has changed the number of words
                 edges = [0, *(places[c] for c in cuts), len(text)]
                 spans = [{"start": a, "end": b, "lang": languages[path[c]]} for a, b, c in zip(edges, edges[1:], [0, *cuts])]
