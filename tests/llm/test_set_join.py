@@ -85,3 +85,18 @@ def test_repeated_rows_and_missing_ids(spark):
     found = set_join.similar_sets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(3, 2, 3), (3, 2, 3), (None, 2, 3), (None, 0, None), (4, 2, 4)], key=str)
     assert set_join.similar_sets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_travel_once_to_each_block(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOCK_CHARS", 1000)
+    rows = [(1, node, node % 3, 0, 600 * 40, 600 * 26) for node in range(40)]
+    members = spark.createDataFrame(rows, "group long, node long, component long, main long, all_chars long, rest_chars long")
+    dealt = groups._blocks(members).collect()
+    assert len(dealt) == len({(r["across"], r["down"], r["node"]) for r in dealt})
+    sides = {}
+    for r in dealt:
+        for side in ("left", "right"):
+            if r[side]:
+                sides.setdefault((r["across"], r["down"]), {"left": [], "right": []})[side].append(r["node"])
+    met = sorted((a, b) for block in sides.values() for a in block["left"] for b in block["right"])
+    assert met == [(a, b) for a in range(40) if a % 3 for b in range(40)]
